@@ -10,6 +10,7 @@ from dockcast.functions.names import file_date
 from dockcast.functions.timefns import utc_date
 from dockcast.operators import coverage, readings, stations
 from dockcast.plans.archive import Archive
+from dockcast.plans.sqlparts import BASE, READINGS, SNAPSHOTS, with_ctes
 
 
 def reading_local_features(spark: SparkSession, data_dir: str, zone: str = settings.ZONE) -> DataFrame:
@@ -151,3 +152,113 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("rows").isNull(), "missing").otherwise("repeated").alias("issue"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("distinct_temperatures", F.lit(0)).cast("bigint").alias("distinct_temperatures")))
+
+
+# Reference SQL (DuckDB, views named after the input tables) for the jobs above.
+
+READING_LOCAL_FEATURES_SQL = BASE + """
+SELECT number, last_update, local_time, date, hour, day_of_week, month, day_of_year, weekend, holiday,
+       bike_stands, available_bike_stands, available_bikes, source_file
+FROM feat"""
+
+STATION_DISTINCT_DAYS_SQL = BASE + """
+SELECT number, count(DISTINCT date) AS days, count(*) AS readings, min(date) AS first_date, max(date) AS last_date
+FROM feat GROUP BY number"""
+
+WELL_COVERED_STATIONS_SQL = BASE + """
+SELECT number, count(DISTINCT date) AS days FROM feat GROUP BY number HAVING count(DISTINCT date) >= 150"""
+
+COVERAGE_PROFILE_SQL = BASE + """,
+d AS (SELECT number, count(DISTINCT date) AS days FROM feat GROUP BY number),
+g AS (SELECT 'all' AS group_name, days FROM d
+      UNION ALL SELECT 'usable', days FROM d WHERE days >= 200
+      UNION ALL SELECT 'other', days FROM d WHERE days < 200),
+names AS (SELECT * FROM (VALUES ('all'), ('usable'), ('other')) v(group_name))
+SELECT n.group_name, count(g.days) AS stations, CAST(median(g.days) AS DOUBLE) AS median_days,
+       min(g.days) AS min_days, max(g.days) AS max_days
+FROM names n LEFT JOIN g ON g.group_name = n.group_name GROUP BY n.group_name"""
+
+MISSING_COLLECTION_DAYS_SQL = with_ctes(READINGS) + """,
+dates AS (SELECT DISTINCT CAST(timezone('UTC', last_update) AS DATE) AS d FROM parsed),
+span AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS missing_date FROM dates)
+SELECT missing_date FROM span WHERE missing_date NOT IN (SELECT d FROM dates)"""
+
+READING_CADENCE_SQL = BASE + """,
+dist AS (SELECT DISTINCT number, bike_stands, available_bike_stands, available_bikes, last_update, date, hour FROM feat),
+ph AS (SELECT number, date, hour, count(*) AS n FROM dist GROUP BY ALL),
+pd AS (SELECT number, date, sum(n) AS n, count(*) AS hours, sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS multi
+       FROM ph GROUP BY ALL)
+SELECT count(*) AS station_days, CAST(median(n) AS DOUBLE) AS median_per_station_day,
+       CAST(sum(hours) AS BIGINT) AS station_hours, CAST(sum(multi) AS BIGINT) AS multi_hours,
+       CAST(sum(multi) AS DOUBLE) / sum(hours) AS multi_share
+FROM pd"""
+
+STATION_DAY_READING_COUNTS_SQL = BASE + """
+SELECT number, date, count(*) AS readings,
+       count(DISTINCT (bike_stands, available_bike_stands, available_bikes, last_update)) AS distinct_readings,
+       count(DISTINCT hour) AS hours, min(local_time) AS first_local, max(local_time) AS last_local
+FROM feat GROUP BY number, date"""
+
+OUT_OF_SERVICE_DOCKS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN bike_stands IS NOT NULL AND available_bikes IS NOT NULL AND available_bike_stands IS NOT NULL
+              THEN bike_stands - available_bikes - available_bike_stands END AS oos,
+         bike_stands IS NULL OR available_bikes IS NULL OR available_bike_stands IS NULL AS skipped
+  FROM daily_readings
+)
+SELECT count(oos) AS rows, count(*) FILTER (WHERE oos > 0) AS above_zero,
+       count(*) FILTER (WHERE oos < 0) AS below_zero,
+       CAST(count(*) FILTER (WHERE oos > 0) AS DOUBLE) / count(oos) AS share_above_zero,
+       avg(oos) AS mean_out_of_service, count(*) FILTER (WHERE skipped) AS skipped_rows
+FROM r"""
+
+CAPACITY_HISTORY_SQL = with_ctes(READINGS) + """
+SELECT number, bike_stands, min(last_update) AS first_seen, max(last_update) AS last_seen, count(*) AS readings
+FROM parsed WHERE bike_stands IS NOT NULL GROUP BY number, bike_stands"""
+
+CROSS_FILE_DUPLICATES_SQL = with_ctes(READINGS) + """
+SELECT number, bike_stands, available_bike_stands, available_bikes, last_update,
+       list(DISTINCT source_file ORDER BY CAST(try_strptime(source_file, '%d-%m-%Y.csv') AS DATE), source_file)
+         AS files,
+       count(*) AS copies
+FROM readings GROUP BY number, bike_stands, available_bike_stands, available_bikes, last_update
+HAVING count(DISTINCT source_file) >= 2"""
+
+DAILY_FILE_SUMMARY_SQL = with_ctes(READINGS) + r"""
+SELECT source_file,
+       CASE WHEN regexp_matches(source_file, '^\d{2}-\d{2}-\d{4}\.csv$')
+            THEN CAST(try_strptime(source_file, '%d-%m-%Y.csv') AS DATE) END AS file_date,
+       count(*) AS rows, count(DISTINCT number) AS stations, min(last_update) AS first_update,
+       max(last_update) AS last_update_max,
+       count(*) FILTER (WHERE last_update IS NOT NULL AND CAST(timezone('UTC', last_update) AS DATE)
+                        IS DISTINCT FROM file_date) AS other_day_rows,
+       count(*) FILTER (WHERE bike_stands IS NULL OR available_bikes IS NULL OR available_bike_stands IS NULL)
+         AS null_count_rows
+FROM readings GROUP BY source_file"""
+
+STATION_SNAPSHOT_HISTORY_SQL = with_ctes(SNAPSHOTS) + """
+SELECT * FROM snapshots_dated"""
+
+LATEST_STATION_SNAPSHOT_SQL = with_ctes(SNAPSHOTS) + """
+SELECT * FROM latest"""
+
+DUPLICATE_STATION_NAMES_SQL = with_ctes(SNAPSHOTS) + """
+SELECT station_names AS station_name, list(DISTINCT station_numbers ORDER BY station_numbers) AS stations,
+       count(DISTINCT station_numbers) AS count
+FROM latest WHERE station_names IS NOT NULL GROUP BY station_names HAVING count(DISTINCT station_numbers) >= 2"""
+
+CLOSED_STATIONS_REPORTING_SQL = with_ctes(READINGS, SNAPSHOTS) + """,
+closed AS (SELECT station_numbers AS station, min(station_names) AS station_name, max(snapshot_date) AS snapshot_date
+           FROM latest WHERE status = 'CLOSED' GROUP BY 1)
+SELECT c.station, c.station_name, c.snapshot_date, count(*) AS readings, max(p.last_update) AS last_reading
+FROM closed c JOIN parsed p ON p.number = c.station
+WHERE CAST(timezone('UTC', p.last_update) AS DATE) >= c.snapshot_date
+GROUP BY c.station, c.station_name, c.snapshot_date"""
+
+WEATHER_GAPS_SQL = """
+WITH w AS (SELECT date_trunc('hour', hour_utc) AS h, temperature FROM weather_hourly WHERE hour_utc IS NOT NULL),
+per AS (SELECT h, count(*) AS rows, count(DISTINCT temperature) AS dt FROM w GROUP BY h),
+span AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS hour_utc FROM w)
+SELECT s.hour_utc, CASE WHEN p.rows IS NULL THEN 'missing' ELSE 'repeated' END AS issue,
+       coalesce(p.rows, 0) AS rows, coalesce(p.dt, 0) AS distinct_temperatures
+FROM span s LEFT JOIN per p ON p.h = s.hour_utc WHERE p.rows IS NULL OR p.rows >= 2"""
