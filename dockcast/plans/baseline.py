@@ -10,6 +10,7 @@ from dockcast.functions.risk import risk_state
 from dockcast.operators import forecast, metrics, requests, stations
 from dockcast.operators.stats import exact_quantiles
 from dockcast.plans.archive import Archive
+from dockcast.plans.sqlparts import ARCHIVE_CATALOGUE, ARCHIVE_PROFILE, CATALOGUE, PROFILE
 
 SHORTAGE_P = {"available_bikes_shortage": "pred__available_bikes_shortage",
               "available_bike_stands_shortage": "pred__available_bike_stands_shortage"}
@@ -236,3 +237,184 @@ def station_search(spark: SparkSession, data_dir: str, min_days: int = settings.
 def station_listing(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
     """The catalogue in French alphabetical order of name."""
     return stations.listing(Archive(spark, data_dir, min_days=min_days).catalogue)
+
+
+# Reference SQL (DuckDB, views named after the input tables) for the jobs above.
+SEASONAL_PROFILE_SQL = ARCHIVE_PROFILE + """,
+t AS (
+  SELECT station, day_of_week, hour, 'available_bikes' AS target, CAST(available_bikes AS DOUBLE) AS y FROM train
+  UNION ALL SELECT station, day_of_week, hour, 'available_bike_stands', available_bike_stands FROM train
+  UNION ALL SELECT station, day_of_week, hour, 'available_bikes_shortage', available_bikes_shortage FROM train
+  UNION ALL SELECT station, day_of_week, hour, 'available_bike_stands_shortage', available_bike_stands_shortage
+  FROM train
+)
+SELECT target, 'cell' AS level, station, day_of_week, hour, avg(y) AS mean, count(y) AS rows
+FROM t WHERE y IS NOT NULL GROUP BY target, station, day_of_week, hour
+UNION ALL
+SELECT target, 'station', station, NULL, NULL, avg(y), count(y) FROM t WHERE y IS NOT NULL GROUP BY target, station
+UNION ALL
+SELECT target, 'global', NULL, NULL, NULL, avg(y), count(y) FROM t WHERE y IS NOT NULL GROUP BY target"""
+
+_PREDICTIONS = """,
+preds AS (
+  SELECT t.station, t.last_update, t.date, t.day_of_week, t.hour, t.capacity, t.available_bikes,
+         t.available_bike_stands, t.available_bikes_shortage, t.available_bike_stands_shortage,
+         coalesce(c.m_b, s.m_b, g.m_b) AS pred_bikes, coalesce(c.m_s, s.m_s, g.m_s) AS pred_stands,
+         coalesce(c.m_bs, s.m_bs, g.m_bs) AS p_bike_shortage, coalesce(c.m_ss, s.m_ss, g.m_ss) AS p_dock_shortage,
+         CASE WHEN c.m_b IS NOT NULL THEN 'cell' WHEN s.m_b IS NOT NULL THEN 'station'
+              WHEN g.m_b IS NOT NULL THEN 'global' END AS bikes_level
+  FROM test t LEFT JOIN cellm c ON c.station = t.station AND c.day_of_week = t.day_of_week AND c.hour = t.hour
+  LEFT JOIN stationm s ON s.station = t.station CROSS JOIN globalm g
+)"""
+
+BASELINE_TEST_PREDICTIONS_SQL = ARCHIVE_PROFILE + _PREDICTIONS + """
+SELECT * FROM preds"""
+
+BACKTEST_SEASONAL_BASELINE_SQL = ARCHIVE_PROFILE + _PREDICTIONS + """,
+reg AS (
+  SELECT 'available_bikes' AS target, CAST(available_bikes AS DOUBLE) AS y, pred_bikes AS p, capacity FROM preds
+  UNION ALL SELECT 'available_bike_stands', available_bike_stands, pred_stands, capacity FROM preds
+),
+rm AS (
+  SELECT target, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse, avg(capacity) AS cap,
+         count(*) AS rows
+  FROM reg WHERE y IS NOT NULL GROUP BY target
+),
+cls AS (
+  SELECT 'available_bikes_shortage' AS target, CAST(available_bikes_shortage AS DOUBLE) AS y,
+         least(greatest(p_bike_shortage, 0.001), 0.999) AS p FROM preds
+  UNION ALL SELECT 'available_bike_stands_shortage', available_bike_stands_shortage,
+         least(greatest(p_dock_shortage, 0.001), 0.999) FROM preds
+),
+cm AS (
+  SELECT target, avg((p - y) * (p - y)) AS brier, -avg(y * ln(p) + (1 - y) * ln(1 - p)) AS log_loss,
+         count(*) AS rows
+  FROM cls WHERE y IS NOT NULL GROUP BY target
+),
+sc AS (SELECT target, p, sum(y) AS pos, sum(1 - y) AS neg FROM cls WHERE y IS NOT NULL GROUP BY target, p),
+sr AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY target ORDER BY p
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM sc),
+auc AS (SELECT target, CASE WHEN sum(pos) * sum(neg) > 0
+                            THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+        FROM sr GROUP BY target)
+SELECT target, 'mae' AS metric, mae AS value, rows FROM rm
+UNION ALL SELECT target, 'rmse', rmse, rows FROM rm
+UNION ALL SELECT target, 'mae_pct', CASE WHEN cap <> 0 THEN 100 * mae / cap END, rows FROM rm
+UNION ALL SELECT target, 'brier', brier, rows FROM cm
+UNION ALL SELECT target, 'log_loss', log_loss, rows FROM cm
+UNION ALL SELECT cm.target, 'auc', auc.auc, rows FROM cm JOIN auc ON auc.target = cm.target"""
+
+_TRAIN_P = """,
+trainp AS (
+  SELECT 'available_bikes_shortage' AS target, coalesce(c.m_bs, s.m_bs, g.m_bs) AS p,
+         t.available_bikes_shortage AS y
+  FROM train t LEFT JOIN cellm c ON c.station = t.station AND c.day_of_week = t.day_of_week AND c.hour = t.hour
+  LEFT JOIN stationm s ON s.station = t.station CROSS JOIN globalm g WHERE t.available_bikes_shortage IS NOT NULL
+  UNION ALL
+  SELECT 'available_bike_stands_shortage', coalesce(c.m_ss, s.m_ss, g.m_ss), t.available_bike_stands_shortage
+  FROM train t LEFT JOIN cellm c ON c.station = t.station AND c.day_of_week = t.day_of_week AND c.hour = t.hour
+  LEFT JOIN stationm s ON s.station = t.station CROSS JOIN globalm g
+  WHERE t.available_bike_stands_shortage IS NOT NULL
+),
+cuts AS (
+  SELECT target, quantile_cont(p, 0.7) AS uncertain_threshold, quantile_cont(p, 0.9) AS high_risk_threshold,
+         count(*) AS rows
+  FROM trainp GROUP BY target
+)"""
+
+BASELINE_RISK_THRESHOLDS_SQL = ARCHIVE_PROFILE + _TRAIN_P + """
+SELECT * FROM cuts"""
+
+_TEST_P = """,
+testp AS (
+  SELECT 'available_bikes_shortage' AS target, p_bike_shortage AS p, CAST(available_bikes_shortage AS DOUBLE) AS y
+  FROM preds WHERE available_bikes_shortage IS NOT NULL
+  UNION ALL
+  SELECT 'available_bike_stands_shortage', p_dock_shortage, available_bike_stands_shortage
+  FROM preds WHERE available_bike_stands_shortage IS NOT NULL
+),
+pcts AS (
+  SELECT 'percentile' AS policy, target, uncertain_threshold AS lo, high_risk_threshold AS hi FROM cuts
+  UNION ALL SELECT 'fixed', 'available_bikes_shortage', 0.33, 0.66
+  UNION ALL SELECT 'fixed', 'available_bike_stands_shortage', 0.33, 0.66
+),
+states AS (
+  SELECT c.policy, t.target, CASE WHEN t.p <= c.lo THEN 'safe' WHEN t.p <= c.hi THEN 'uncertain'
+                                  ELSE 'high_risk' END AS state, t.y
+  FROM testp t JOIN pcts c ON c.target = t.target
+)"""
+
+BASELINE_RISK_CALIBRATION_SQL = ARCHIVE_PROFILE + _PREDICTIONS + _TRAIN_P + _TEST_P + """
+SELECT target, state, avg(y) AS rate, count(*) AS rows FROM states WHERE policy = 'percentile'
+GROUP BY target, state"""
+
+FIXED_VS_PERCENTILE_CUTS_SQL = ARCHIVE_PROFILE + _PREDICTIONS + _TRAIN_P + _TEST_P + """
+SELECT policy, target, state, avg(y) AS rate, count(*) AS rows FROM states GROUP BY policy, target, state"""
+
+HINDSIGHT_BASELINE_MAE_SQL = ARCHIVE_PROFILE + """,
+t AS (
+  SELECT 'available_bikes' AS target, station, day_of_week, hour, CAST(available_bikes AS DOUBLE) AS y FROM test
+  UNION ALL SELECT 'available_bike_stands', station, day_of_week, hour, available_bike_stands FROM test
+),
+m AS (SELECT *, avg(y) OVER (PARTITION BY target, station, day_of_week, hour) AS p FROM t WHERE y IS NOT NULL)
+SELECT target, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse, count(*) AS rows
+FROM m GROUP BY target"""
+
+_GRID = """,
+fdays AS (SELECT CAST(unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS DATE) AS date),
+grid AS (
+  SELECT c.station, c.station_code, c.station_name, d.date, CAST(h.hour AS INTEGER) AS hour,
+         CAST(isodow(d.date) - 1 AS INTEGER) AS day_of_week, CAST(isodow(d.date) >= 6 AS INTEGER) AS weekend,
+         CAST(d.date IN (SELECT holiday_date FROM holidays) AS INTEGER) AS holiday, c.capacity
+  FROM catalogue c CROSS JOIN fdays d CROSS JOIN (SELECT unnest(range(0, 24)) AS hour) h
+)"""
+
+FORECAST_GRID_SQL = ARCHIVE_CATALOGUE + _GRID.format(start="2025-10-01", end="2025-10-31") + """
+SELECT station, station_code, date, hour, day_of_week, weekend, holiday, capacity FROM grid"""
+
+_FULL_PROFILE = """,
+cellf AS (
+  SELECT station, day_of_week, hour, avg(available_bikes) AS m_b, avg(available_bike_stands) AS m_s,
+         avg(available_bikes_shortage) AS m_bs, avg(available_bike_stands_shortage) AS m_ss
+  FROM labelled GROUP BY 1, 2, 3
+),
+stationf AS (
+  SELECT station, avg(available_bikes) AS m_b, avg(available_bike_stands) AS m_s,
+         avg(available_bikes_shortage) AS m_bs, avg(available_bike_stands_shortage) AS m_ss
+  FROM labelled GROUP BY 1
+),
+globalf AS (
+  SELECT avg(available_bikes) AS m_b, avg(available_bike_stands) AS m_s,
+         avg(available_bikes_shortage) AS m_bs, avg(available_bike_stands_shortage) AS m_ss FROM labelled
+),
+fc AS (
+  SELECT g.*, coalesce(c.m_b, s.m_b, f.m_b) AS b, coalesce(c.m_s, s.m_s, f.m_s) AS st,
+         coalesce(c.m_bs, s.m_bs, f.m_bs) AS pb, coalesce(c.m_ss, s.m_ss, f.m_ss) AS pd
+  FROM grid g LEFT JOIN cellf c ON c.station = g.station AND c.day_of_week = g.day_of_week AND c.hour = g.hour
+  LEFT JOIN stationf s ON s.station = g.station CROSS JOIN globalf f
+),
+bc AS (SELECT uncertain_threshold AS lo, high_risk_threshold AS hi FROM cuts WHERE target = 'available_bikes_shortage'),
+dc AS (SELECT uncertain_threshold AS lo, high_risk_threshold AS hi FROM cuts
+       WHERE target = 'available_bike_stands_shortage')
+"""
+
+SEASONAL_DAY_FORECAST_SQL = (
+    ARCHIVE_PROFILE.rstrip("\n") + "," + CATALOGUE.strip("\n") + _TRAIN_P
+    + _GRID.format(start="2025-10-15", end="2025-10-15") + _FULL_PROFILE + """
+SELECT station, station_name, capacity, date, hour,
+       CASE WHEN b IS NULL THEN NULL WHEN capacity IS NULL THEN greatest(b, 0)
+            ELSE least(greatest(b, 0), capacity) END AS predicted_available_bikes,
+       CASE WHEN st IS NULL THEN NULL WHEN capacity IS NULL THEN greatest(st, 0)
+            ELSE least(greatest(st, 0), capacity) END AS predicted_available_bike_stands,
+       pb AS bike_shortage_probability,
+       CASE WHEN pb IS NULL THEN NULL WHEN pb >= bc.hi THEN 'high_risk' WHEN pb >= bc.lo THEN 'uncertain'
+            ELSE 'safe' END AS bike_shortage_state,
+       pd AS dock_shortage_probability,
+       CASE WHEN pd IS NULL THEN NULL WHEN pd >= dc.hi THEN 'high_risk' WHEN pd >= dc.lo THEN 'uncertain'
+            ELSE 'safe' END AS dock_shortage_state
+FROM fc CROSS JOIN bc CROSS JOIN dc""")
+
+STATION_SEARCH_SQL = ARCHIVE_CATALOGUE + """
+SELECT t.term_id, c.station, coalesce(c.station_name, 'null') || ' (#' || CAST(c.station AS VARCHAR) || ')' AS label
+FROM search_terms t JOIN catalogue c
+  ON contains(lower(coalesce(c.station_name, 'null') || ' (#' || CAST(c.station AS VARCHAR) || ')'), lower(t.term))"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockcast import settings
 from dockcast.operators import stations
 from dockcast.plans.archive import Archive
+from dockcast.plans.sqlparts import ARCHIVE, ARCHIVE_CATALOGUE
 
 log = logging.getLogger(__name__)
 
@@ -159,3 +160,74 @@ def write_training_dataset(dataset: DataFrame, path: str, csv_path: str | None =
 def write_ordered_table(df: DataFrame, path: str, order: list[str]) -> None:
     """Write a small derived table (geographic reference, catalogue) ordered by ``order``."""
     df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+# Reference SQL (DuckDB, views named after the input tables) for the jobs above.
+BUILD_TRAINING_DATASET_SQL = ARCHIVE + """
+SELECT * FROM dataset"""
+
+STATION_CODES_SQL = ARCHIVE + """
+SELECT station, station_code FROM codes"""
+
+BUILD_GEOGRAPHIC_REFERENCE_SQL = ARCHIVE_CATALOGUE + """
+SELECT station, station_name, lon, lat FROM geo"""
+
+BUILD_STATION_CATALOGUE_SQL = ARCHIVE_CATALOGUE + """
+SELECT station, station_code, station_name, capacity, lon, lat FROM catalogue"""
+
+LABELLED_TRAINING_ROWS_SQL = ARCHIVE + """
+SELECT * FROM labelled"""
+
+UNNAMED_STATIONS_SQL = ARCHIVE + """,
+absent AS (SELECT station, count(*) AS rows FROM dataset
+           WHERE station NOT IN (SELECT station_numbers FROM latest) GROUP BY station),
+last AS (SELECT station_numbers AS station, max(snapshot_date) AS last_listed FROM snapshots_dated
+         WHERE snapshot_date IS NOT NULL GROUP BY 1),
+lastname AS (SELECT l.station, l.last_listed, min(s.station_names) AS last_name
+             FROM last l JOIN snapshots_dated s ON s.station_numbers = l.station AND s.snapshot_date = l.last_listed
+             GROUP BY 1, 2)
+SELECT a.station, n.last_listed, n.last_name, a.rows
+FROM absent a LEFT JOIN lastname n ON n.station = a.station"""
+
+CAPACITY_SOURCE_MISMATCH_SQL = ARCHIVE_CATALOGUE + """,
+snap AS (SELECT station_numbers AS station, min(station_capacities) AS snapshot_capacity FROM latest GROUP BY 1)
+SELECT c.station, c.capacity AS reading_capacity, s.snapshot_capacity,
+       CASE WHEN s.station IS NULL THEN 'absent' ELSE 'differs' END AS issue
+FROM catalogue c LEFT JOIN snap s ON s.station = c.station
+WHERE s.station IS NULL OR c.capacity IS DISTINCT FROM s.snapshot_capacity"""
+
+DATASET_SUMMARY_SQL = ARCHIVE + """,
+raw AS (SELECT count(DISTINCT source_file) AS files, count(*) AS readings, count(DISTINCT number) AS stations_seen
+        FROM daily_readings),
+k AS (SELECT count(DISTINCT station) AS stations_kept, count(*) AS rows_kept, min(date) AS first_date,
+             max(date) AS last_date, count(DISTINCT station) FILTER (WHERE station_name IS NOT NULL) AS named_stations
+      FROM dataset)
+SELECT files, readings, stations_seen, stations_kept, rows_kept, first_date, last_date, named_stations FROM raw, k"""
+
+DATASET_ROWS_PER_DATE_SQL = ARCHIVE + """
+SELECT date, split, count(*) AS rows, count(DISTINCT station) AS stations,
+       avg(available_bikes_shortage) AS bikes_shortage_rate
+FROM labelled GROUP BY date, split"""
+
+TEMPORAL_SPLIT_SUMMARY_SQL = ARCHIVE + """,
+sides AS (SELECT * FROM (VALUES ('train'), ('test')) v(split)),
+per AS (SELECT split, count(*) AS rows, count(DISTINCT station) AS stations, min(date) AS first_date,
+               max(date) AS last_date FROM labelled GROUP BY split)
+SELECT s.split, (SELECT max(date) FROM dataset) - 42 AS cutoff, coalesce(p.rows, 0) AS rows,
+       coalesce(p.stations, 0) AS stations, p.first_date, p.last_date
+FROM sides s LEFT JOIN per p ON p.split = s.split"""
+
+SHORTAGE_BASE_RATES_SQL = ARCHIVE + """
+SELECT 'available_bikes_shortage' AS target,
+       avg(available_bikes_shortage) FILTER (WHERE split = 'train') AS train_rate,
+       count(available_bikes_shortage) FILTER (WHERE split = 'train') AS train_rows,
+       avg(available_bikes_shortage) FILTER (WHERE split = 'test') AS test_rate,
+       count(available_bikes_shortage) FILTER (WHERE split = 'test') AS test_rows
+FROM labelled
+UNION ALL
+SELECT 'available_bike_stands_shortage',
+       avg(available_bike_stands_shortage) FILTER (WHERE split = 'train'),
+       count(available_bike_stands_shortage) FILTER (WHERE split = 'train'),
+       avg(available_bike_stands_shortage) FILTER (WHERE split = 'test'),
+       count(available_bike_stands_shortage) FILTER (WHERE split = 'test')
+FROM labelled"""
