@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dockcast.plans import baseline, dataset, quality, weather
+from dockcast.plans import baseline, dataset, feed, quality, weather
 from tests.compare import assert_same
 
 CASES = [
@@ -79,3 +79,21 @@ BASELINE = [
 def test_baseline_jobs_match_reference_sql(spark, data_root, job, sql, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+FEED = [
+    (feed.decode_feed_records, feed.DECODE_FEED_RECORDS_SQL),
+    (feed.ingest_feed_pages, feed.INGEST_FEED_PAGES_SQL),
+    (feed.feed_page_audit, feed.FEED_PAGE_AUDIT_SQL),
+    (feed.stale_reading_report, feed.STALE_READING_REPORT_SQL),
+    (feed.compact_daily_readings, feed.COMPACT_DAILY_READINGS_SQL),
+    (feed.upsert_daily_history, feed.UPSERT_DAILY_HISTORY_SQL),
+    (feed.capture_station_snapshots, feed.CAPTURE_STATION_SNAPSHOTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEED, ids=[c[0].__name__ for c in FEED])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_jobs_match_reference_sql(spark, data_root, job, sql, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
