@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast import settings
+from dockcast.session import materialize
 
 CELL = ("station", "day_of_week", "hour")
 
@@ -41,12 +42,16 @@ class SeasonalProfile:
 
     One shuffle builds the cell table (a partial aggregate, so hot stations are
     reduced before the exchange); the station and global levels are rolled up from
-    the cells rather than rescanning the rows.
+    the cells rather than rescanning the rows. With ``materialized`` the cell table
+    is written once and read back by every level and prediction join.
     """
 
-    def __init__(self, rows: DataFrame, targets=settings.ALL_TARGETS):
+    def __init__(self, rows: DataFrame, targets=settings.ALL_TARGETS, materialized: bool = False):
         self.targets = tuple(targets)
         self.cells = rows.groupBy(*CELL).agg(*_sum_count(self.targets))
+        if materialized:
+            # The cell table (stations x 168 rows) feeds every level and every prediction join.
+            self.cells = materialize(self.cells)
         self.stations = self.cells.groupBy("station").agg(*_roll_up(self.targets))
         self.overall = self.cells.agg(*_roll_up(self.targets))
 

@@ -4,7 +4,8 @@ Both operators first reduce the input to distinct values with counts (a partial
 aggregate), then split the value range of each group into ``buckets``
 equal-width buckets. A cumulative count over buckets (a few hundred rows per
 group) plus a running count inside each bucket (a window partitioned by group and
-bucket) gives every distinct value its exact rank range.
+bucket) gives every distinct value its exact rank range. The distinct-value table is
+written once (checkpoint) because the rank and total branches both read it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.session import materialize
+
 DEFAULT_BUCKETS = 512
 
 
@@ -47,8 +50,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
     Returns ``groups`` + one column per entry of ``probs`` + ``rows`` (n). Null
     values are left out. Matches NumPy's default quantile and Spark's ``percentile``.
     """
-    values = (df.filter(F.col(value).isNotNull())
-              .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__w")))
+    values = materialize(df.filter(F.col(value).isNotNull())
+                         .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__w")))
     ranked = _ranked(values, groups, value, "__w", buckets)
     totals = values.groupBy(*groups).agg(F.sum("__w").alias("rows"))
     wanted = totals.select(*groups, "rows", F.explode(F.array(*[
@@ -85,9 +88,9 @@ def roc_auc(df: DataFrame, groups: list[str], score: str, label: str,
     left out.
     """
     base = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    values = base.groupBy(*groups, score).agg(
+    values = materialize(base.groupBy(*groups, score).agg(
         F.sum(F.col(label).cast("long")).alias("__pos"),
-        F.sum((1 - F.col(label)).cast("long")).alias("__neg"))
+        F.sum((1 - F.col(label)).cast("long")).alias("__neg")))
     ranked = _ranked(values, groups, score, "__neg", buckets)
     terms = ranked.withColumn("__t", F.col("__pos") * (F.col("__start") + F.col("__neg") / 2.0))
     return terms.groupBy(*groups).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockcast import settings
 from dockcast.operators import baseline, dataset, readings, stations
+from dockcast.session import materialize
 from dockcast.sources import tables
 
 
@@ -67,18 +68,21 @@ class Archive:
     def latest(self) -> DataFrame:
         return stations.latest_snapshot(self.snapshots)
 
-    # Dataset.
+    # Dataset. The labelled rows are built once per job and written to the
+    # checkpoint folder; the dataset and the codes are projections of them.
     @cached_property
-    def dataset(self) -> DataFrame:
-        return dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
+    def labelled(self) -> DataFrame:
+        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
+        return materialize(dataset.labelled_rows(built, stations.station_codes(built), self.test_days,
+                                                 self.threshold))
 
     @cached_property
-    def codes(self) -> DataFrame:
-        return stations.station_codes(self.dataset)
+    def dataset(self) -> DataFrame:
+        return self.labelled.select(*dataset.DATASET_COLUMNS)
 
     @cached_property
-    def labelled(self) -> DataFrame:
-        return dataset.labelled_rows(self.dataset, self.codes, self.test_days, self.threshold)
+    def codes(self) -> DataFrame:
+        return self.labelled.select("station", "station_code").distinct()
 
     @cached_property
     def train(self) -> DataFrame:
@@ -99,8 +103,8 @@ class Archive:
     # Baseline.
     @cached_property
     def train_profile(self) -> baseline.SeasonalProfile:
-        return baseline.SeasonalProfile(self.train)
+        return baseline.SeasonalProfile(self.train, materialized=True)
 
     @cached_property
     def full_profile(self) -> baseline.SeasonalProfile:
-        return baseline.SeasonalProfile(self.labelled)
+        return baseline.SeasonalProfile(self.labelled, materialized=True)

@@ -20,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dockc
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -70,3 +71,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def materialize(df):
+    """Write a reused intermediate once (reliable checkpoint in the shared work folder).
+
+    Jobs whose plan reuses a derived table in several branches (profile levels,
+    prediction joins, rank tables) read it back from the checkpoint instead of
+    expanding its whole lineage in every branch.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
