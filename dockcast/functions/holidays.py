@@ -61,12 +61,17 @@ def is_holiday(day: Column) -> Column:
 
 
 def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """One row per distinct holiday date of the years, with the holiday names of that date.
+    """One row per distinct holiday date of the years, with the holiday names of that date."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    return holiday_table(years)
+
+
+def holiday_table(years: DataFrame) -> DataFrame:
+    """Holidays of the years in a one-column ``year`` frame: (date, names, year).
 
     Two holidays can fall on one date (Ascension on 8 May in 1997, on 1 May in 2008);
     the calendar keeps such a date once, so joining it never duplicates rows.
     """
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
     easter = easter_sunday(F.col("year"))
     entries = [F.struct(F.make_date(F.col("year"), F.lit(m), F.lit(d)).alias("date"),
                         F.lit(name).alias("name"))

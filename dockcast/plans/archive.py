@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +73,17 @@ class Archive:
     # checkpoint folder; the dataset and the codes are projections of them.
     @cached_property
     def labelled(self) -> DataFrame:
-        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
-        return materialize(dataset.labelled_rows(built, stations.station_codes(built), self.test_days,
-                                                 self.threshold))
+        # The dataset feeds three branches (rows, codes, cutoff) and the checkpoint
+        # reads its input twice (count, then write); both are held only for the write.
+        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone,
+                                               self.min_days).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = dataset.labelled_rows(built, stations.station_codes(built), self.test_days,
+                                     self.threshold).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return materialize(rows)
+        finally:
+            rows.unpersist()
+            built.unpersist()
 
     @cached_property
     def dataset(self) -> DataFrame:

@@ -418,3 +418,22 @@ STATION_SEARCH_SQL = ARCHIVE_CATALOGUE + """
 SELECT t.term_id, c.station, coalesce(c.station_name, 'null') || ' (#' || CAST(c.station AS VARCHAR) || ')' AS label
 FROM search_terms t JOIN catalogue c
   ON contains(lower(coalesce(c.station_name, 'null') || ' (#' || CAST(c.station AS VARCHAR) || ')'), lower(t.term))"""
+
+
+def day_forecast_documents(spark: SparkSession, data_dir: str, date: str = settings.DEFAULT_FORECAST_DAY,
+                           min_days: int = settings.MIN_DAYS, test_days: int = settings.TEST_DAYS) -> DataFrame:
+    """The seasonal day forecast served as one document per station and date.
+
+    Counts are rounded to 1 decimal and probabilities to 3 (states use the unrounded
+    values); the 24 hourly entries are nested in hour order, and ``document`` is the
+    JSON text of the whole answer.
+    """
+    day = seasonal_day_forecast(spark, data_dir, date, min_days, test_days)
+    rounded = day.withColumns({
+        "predicted_available_bikes": F.round("predicted_available_bikes", 1),
+        "predicted_available_bike_stands": F.round("predicted_available_bike_stands", 1),
+        "bike_shortage_probability": F.round("bike_shortage_probability", 3),
+        "dock_shortage_probability": F.round("dock_shortage_probability", 3)})
+    nested = forecast.nest_day(rounded)
+    return nested.withColumn("document", F.to_json(F.struct("station", "station_name", "capacity", "date",
+                                                            "predictions")))

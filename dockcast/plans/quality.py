@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import settings
+from dockcast.functions.holidays import holiday_table
 from dockcast.functions.names import file_date
 from dockcast.functions.timefns import utc_date
 from dockcast.operators import coverage, readings, stations
@@ -154,6 +155,14 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("distinct_temperatures", F.lit(0)).cast("bigint").alias("distinct_temperatures")))
 
 
+def holiday_calendar(spark: SparkSession, data_dir: str, zone: str = settings.ZONE) -> DataFrame:
+    """Public holidays of every local year spanned by the reading archive."""
+    local = Archive(spark, data_dir, zone=zone).local
+    span = local.agg(F.min(F.year("date")).alias("lo"), F.max(F.year("date")).alias("hi"))
+    years = span.select(F.explode(F.sequence("lo", "hi")).alias("year"))
+    return holiday_table(years).select("date", "names", "year")
+
+
 # Reference SQL (DuckDB, views named after the input tables) for the jobs above.
 
 READING_LOCAL_FEATURES_SQL = BASE + """

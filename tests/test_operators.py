@@ -202,3 +202,21 @@ def test_catalogue_takes_the_latest_reading(spark):
                                                                            "lon double, lat double")
     r = stations.catalogue(ds, stations.station_codes(ds), geo).first()
     assert (r["capacity"], r["lon"], r["lat"], r["station_code"]) == (22, 1.5, 9.0, 0)
+
+
+def test_holiday_calendar_job_covers_archive_years(spark, small_dir):
+    from dockcast.plans import quality
+    got = quality.holiday_calendar(spark, small_dir)
+    years = {r["year"]: r["n"] for r in got.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert years == {2024: 11, 2025: 11}
+
+
+def test_day_forecast_documents_nest_24_hours(spark, small_dir):
+    import json
+    from dockcast.plans import baseline as jobs
+    docs = jobs.day_forecast_documents(spark, small_dir, date="2025-10-26").collect()
+    assert docs
+    for d in docs:
+        body = json.loads(d["document"])
+        assert body["date"] == "2025-10-26" and [p["hour"] for p in body["predictions"]] == list(range(24))
+        assert all(p["bike_shortage_risk"]["state"] in ("safe", "uncertain", "high_risk") for p in body["predictions"])
