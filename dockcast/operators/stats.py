@@ -5,7 +5,7 @@ aggregate), then split the value range of each group into ``buckets``
 equal-width buckets. A cumulative count over buckets (a few hundred rows per
 group) plus a running count inside each bucket (a window partitioned by group and
 bucket) gives every distinct value its exact rank range. The distinct-value table is
-written once (checkpoint) because the rank and total branches both read it.
+written once to the work folder because the rank and total branches both read it.
 """
 
 from __future__ import annotations

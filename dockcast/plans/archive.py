@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,29 +68,20 @@ class Archive:
     def latest(self) -> DataFrame:
         return stations.latest_snapshot(self.snapshots)
 
-    # Dataset. The labelled rows are built once per job and written to the
-    # checkpoint folder; the dataset and the codes are projections of them.
-    @cached_property
-    def labelled(self) -> DataFrame:
-        # The dataset feeds three branches (rows, codes, cutoff) and the checkpoint
-        # reads its input twice (count, then write); both are held only for the write.
-        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone,
-                                               self.min_days).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = dataset.labelled_rows(built, stations.station_codes(built), self.test_days,
-                                     self.threshold).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return materialize(rows)
-        finally:
-            rows.unpersist()
-            built.unpersist()
-
+    # Dataset. It is written once per job as a table in the work folder; codes,
+    # the split cutoff and the labelled rows are cheap derivations of that table.
     @cached_property
     def dataset(self) -> DataFrame:
-        return self.labelled.select(*dataset.DATASET_COLUMNS)
+        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
+        return materialize(built)
 
     @cached_property
     def codes(self) -> DataFrame:
-        return self.labelled.select("station", "station_code").distinct()
+        return stations.station_codes(self.dataset)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return dataset.labelled_rows(self.dataset, self.codes, self.test_days, self.threshold)
 
     @cached_property
     def train(self) -> DataFrame:

@@ -93,7 +93,7 @@ def baseline_risk_thresholds(spark: SparkSession, data_dir: str, min_days: int =
 
 def approx_risk_thresholds(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS,
                            test_days: int = settings.TEST_DAYS, accuracy: int = 10000) -> DataFrame:
-    """The same cuts from a bounded-memory quantile sketch (rank error about 1/accuracy)."""
+    """Approximate 70th and 90th percentile risk cuts from a bounded-memory quantile sketch."""
     a = Archive(spark, data_dir, min_days=min_days, test_days=test_days)
     q = F.percentile_approx("p", list(CUT_NAMES.values()), accuracy)
     return (_train_probabilities(a).groupBy("target")

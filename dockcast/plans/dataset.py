@@ -138,10 +138,12 @@ def shortage_base_rates(spark: SparkSession, data_dir: str, min_days: int = sett
     return parts[0].unionByName(parts[1])
 
 
-def write_training_dataset(dataset: DataFrame, path: str, csv_path: str | None = None) -> dict:
+def write_training_dataset(dataset: DataFrame, path: str, csv_path: str | None = None,
+                           raw_readings: DataFrame | None = None) -> dict:
     """Write the dataset as Parquet ordered by date, hour, station; optionally export CSV.
 
-    Returns and logs the build summary: rows, stations kept, first and last date.
+    Returns and logs the build summary: rows, stations kept, first and last date,
+    and, given the raw readings, the files read and the stations seen.
     """
     ordered = dataset.repartitionByRange("date").sortWithinPartitions("date", "hour", "station")
     ordered.write.mode("overwrite").parquet(path)
@@ -150,9 +152,13 @@ def write_training_dataset(dataset: DataFrame, path: str, csv_path: str | None =
         (stored.orderBy("date", "hour", "station").write.mode("overwrite")
          .option("header", True).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(csv_path))
-    row = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("station").alias("stations"),
+    row = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("station").alias("stations_kept"),
                      F.min("date").alias("first_date"), F.max("date").alias("last_date")).first()
     summary = row.asDict()
+    if raw_readings is not None:
+        seen = raw_readings.agg(F.count_distinct("source_file").alias("files_read"),
+                                F.count_distinct("number").alias("stations_seen")).first()
+        summary.update(seen.asDict())
     log.info("dataset written to %s: %s", path, summary)
     return summary
 

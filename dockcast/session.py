@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,11 +75,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df):
-    """Write a reused intermediate once (reliable checkpoint in the shared work folder).
+    """Write a reused intermediate once as a Parquet table in the shared work folder and read it back.
 
     Jobs whose plan reuses a derived table in several branches (profile levels,
-    prediction joins, rank tables) read it back from the checkpoint instead of
-    expanding its whole lineage in every branch.
+    prediction joins, rank tables) read the written table instead of expanding its
+    whole lineage in every branch; a lost executor recomputes from these files.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

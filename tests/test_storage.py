@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.plans import dataset, feed
 from dockcast.plans.feed import write_daily_readings, write_station_snapshots
+from dockcast.sources import tables
 
 
 def _readings(spark, rows):
@@ -58,9 +59,27 @@ def test_snapshot_rewrite_replaces_only_its_date(spark, scratch):
 def test_dataset_sink_orders_rows(spark, small_dir, scratch):
     path = os.path.join(scratch, "dataset")
     csv = os.path.join(scratch, "dataset_csv")
-    summary = dataset.write_training_dataset(dataset.build_training_dataset(spark, small_dir), path, csv)
+    raw = tables.daily_readings(spark, small_dir)
+    summary = dataset.write_training_dataset(dataset.build_training_dataset(spark, small_dir), path, csv, raw)
     stored = spark.read.parquet(path)
     assert summary["rows"] == stored.count() > 0
+    assert summary["files_read"] == raw.select("source_file").distinct().count()
+    assert summary["stations_seen"] >= summary["stations_kept"] > 0
     keys = [(r["date"], r["hour"], r["station"]) for r in stored.collect()]
     assert keys == sorted(keys)
     assert spark.read.option("header", True).csv(csv).count() == summary["rows"]
+
+
+def test_history_upsert_rewrites_only_landing_dates(spark, small_dir, scratch):
+    path = os.path.join(scratch, "history")
+    feed.upsert_into_history(spark, small_dir, path)
+    first = spark.read.parquet(path)
+    expected = feed.upsert_daily_history(spark, small_dir)
+    assert first.select(*expected.columns).exceptAll(expected).count() == 0
+    assert expected.exceptAll(first.select(*expected.columns)).count() == 0
+    archive_dates = {r[0] for r in first.filter(F.col("reading_date") < dt.date(2025, 10, 1))
+                     .select("reading_date").distinct().collect()}
+    before = {d: os.listdir(os.path.join(path, f"reading_date={d}")) for d in list(archive_dates)[:3]}
+    feed.upsert_into_history(spark, small_dir, path)
+    assert spark.read.parquet(path).count() == first.count()
+    assert {d: os.listdir(os.path.join(path, f"reading_date={d}")) for d in before} == before
