@@ -23,15 +23,16 @@ def test_merge_keeps_stored_rows_and_is_idempotent(spark, scratch):
     first = _readings(spark, [(d1, 1, 10, 4, 5, dt.datetime(2025, 10, 1, 8)),
                               (d2, 1, 10, 3, 6, dt.datetime(2025, 10, 2, 8))])
     write_daily_readings(first, path)
-    # New rows for day 1 only: one repeat, one new reading with the same instant and other counts.
-    second = _readings(spark, [(d1, 1, 10, 4, 5, dt.datetime(2025, 10, 1, 8)),
-                               (d1, 1, 10, 2, 7, dt.datetime(2025, 10, 1, 8))])
+    # New rows for day 1 only: a new reading with the same instant and other counts, and one more.
+    second = _readings(spark, [(d1, 1, 10, 2, 7, dt.datetime(2025, 10, 1, 8)),
+                               (d1, 2, 10, 2, 7, dt.datetime(2025, 10, 1, 9))])
     write_daily_readings(second, path)
     stored = spark.read.parquet(path)
-    assert stored.count() == 3
+    assert stored.count() == 4
+    assert stored.filter((F.col("number") == 1) & (F.col("available_bikes") == 5)).count() == 1
     assert stored.filter(F.col("reading_date") == d2).count() == 1
     write_daily_readings(second, path)
-    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_compaction_round_trip_on_landed_pages(spark, mid_dir, scratch):
@@ -80,6 +81,7 @@ def test_history_upsert_rewrites_only_landing_dates(spark, small_dir, scratch):
     archive_dates = {r[0] for r in first.filter(F.col("reading_date") < dt.date(2025, 10, 1))
                      .select("reading_date").distinct().collect()}
     before = {d: os.listdir(os.path.join(path, f"reading_date={d}")) for d in list(archive_dates)[:3]}
+    n_first = first.count()
     feed.upsert_into_history(spark, small_dir, path)
-    assert spark.read.parquet(path).count() == first.count()
+    assert spark.read.parquet(path).count() == n_first
     assert {d: os.listdir(os.path.join(path, f"reading_date={d}")) for d in before} == before
