@@ -70,10 +70,14 @@ class Archive:
 
     # Dataset. It is written once per job as a table in the work folder; codes,
     # the split cutoff and the labelled rows are cheap derivations of that table.
+    @cached_property
+    def dataset_plan(self) -> DataFrame:
+        """The dataset as a lazy plan, for jobs that read it once."""
+        return dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
+
     @cached_property
     def dataset(self) -> DataFrame:
-        built = dataset.build_training_dataset(self.raw_readings, self.snapshots, self.zone, self.min_days)
-        return materialize(built)
+        return materialize(self.dataset_plan)
 
     @cached_property
     def codes(self) -> DataFrame:

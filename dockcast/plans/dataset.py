@@ -22,7 +22,7 @@ def _archive(spark, data_dir, **kw) -> Archive:
 def build_training_dataset(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS,
                            zone: str = settings.ZONE) -> DataFrame:
     """Every reading of well-covered stations with local calendar features and names."""
-    return _archive(spark, data_dir, min_days=min_days, zone=zone).dataset
+    return _archive(spark, data_dir, min_days=min_days, zone=zone).dataset_plan
 
 
 def station_codes(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:

@@ -14,7 +14,7 @@ from dockcast.plans.sqlparts import ARCHIVE
 def readings_with_weather(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
     """Every training-dataset reading with the weather of its UTC hour."""
     a = Archive(spark, data_dir, min_days=min_days)
-    return with_weather(a.dataset, weather_by_hour(a.weather)).select(
+    return with_weather(a.dataset_plan, weather_by_hour(a.weather)).select(
         "station", "last_update", "date", "hour", "available_bikes", "available_bike_stands",
         "hour_utc", "temperature", "precipitation", "rain")
 

@@ -55,6 +55,7 @@ def test_file_dates_parse_by_date_not_text(spark):
 
 
 def test_positions_and_names(spark):
+    # Made-up positions and feed names, some malformed on purpose.
     rows = [("(1.445475, 43.60419)", "00012 - PLACE"), (" ( 2.5 ,3.5 ) ", "00001 -  LEADING"), ("(x, 1)", "short"),
             (None, None), ("1.0, 2.0", "00003 - ")]
     df = spark.createDataFrame(rows, "p string, n string")

@@ -113,6 +113,7 @@ def test_coverage_threshold_is_inclusive(spark):
 
 
 def test_exact_dedup_keeps_same_key_with_other_counts(spark):
+    # Made-up readings: a repeat written with another offset, same key with other counts, null counts.
     rows = [(1, 10, 4, 5, "2024-07-30T10:00:00+00:00", "a"), (1, 10, 4, 5, "2024-07-30T12:00:00+02:00", "b"),
             (1, 10, 3, 6, "2024-07-30T10:00:00+00:00", "b"), (1, None, 3, 6, "2024-07-30T10:00:00+00:00", "b"),
             (1, None, 3, 6, "2024-07-30T10:00:00+00:00", "c")]
@@ -122,6 +123,7 @@ def test_exact_dedup_keeps_same_key_with_other_counts(spark):
 
 
 def test_freshness_uses_the_poll_utc_date(spark):
+    # Made-up feed pages; the second body is truncated on purpose (not valid JSON).
     body = ('{"total_count": 2, "results": [{"number": 1, "last_update": "2024-07-30T03:58:00+00:00"}, '
             '{"number": 2, "last_update": "2024-07-29T23:59:00+00:00"}, {"number": 3}]}')
     pages = spark.createDataFrame([(1, 0, dt.datetime(2024, 7, 30, 18), 0, 100, body),

@@ -18,6 +18,7 @@ def _readings(spark, rows):
 
 
 def test_merge_keeps_stored_rows_and_is_idempotent(spark, scratch):
+    # Made-up readings for two days.
     path = os.path.join(scratch, "daily")
     d1, d2 = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
     first = _readings(spark, [(d1, 1, 10, 4, 5, dt.datetime(2025, 10, 1, 8)),
