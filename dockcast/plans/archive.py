@@ -7,6 +7,7 @@ per job and prunes columns and pushes filters down to the Parquet scans.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockcast import settings
 from dockcast.operators import baseline, dataset, readings, stations
-from dockcast.session import materialize
+from dockcast.session import input_fingerprint, shared_table
 from dockcast.sources import tables
 
 
@@ -77,7 +78,11 @@ class Archive:
 
     @cached_property
     def dataset(self) -> DataFrame:
-        return materialize(self.dataset_plan)
+        """The dataset written once per session (per data folder, parameters and input files)."""
+        inputs = [tables.table_path(self.data_dir, t) for t in ("daily_readings", "station_snapshots")]
+        key = "|".join(["dataset", os.path.abspath(self.data_dir), self.zone, str(self.min_days),
+                        *[input_fingerprint(self.spark, p) for p in inputs]])
+        return shared_table(self.spark, key, lambda: self.dataset_plan)
 
     @cached_property
     def codes(self) -> DataFrame:

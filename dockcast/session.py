@@ -85,3 +85,32 @@ def materialize(df):
     path = work_path(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHARED_TABLES: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of a file or folder (changes when the input does)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
+
+
+def shared_table(spark: SparkSession, key: str, build):
+    """A derived table written once per session and key, then read back by every job that needs it.
+
+    ``key`` must name everything the table depends on (inputs with their
+    fingerprints, parameters). The table lives in the shared work folder.
+    """
+    full_key = (spark.sparkContext.applicationId, key)
+    path = _SHARED_TABLES.get(full_key)
+    if path is not None and path_exists(spark, os.path.join(path, "_SUCCESS")):
+        return spark.read.parquet(path)
+    df = build()
+    path = work_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    _SHARED_TABLES[full_key] = path
+    return spark.read.schema(df.schema).parquet(path)
