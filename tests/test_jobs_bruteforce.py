@@ -73,3 +73,30 @@ def test_resolve_matches_brute_force(spark, data_root):
         got = {r["request_id"]: (r["status"], r["station"], r["candidates"])
                for r in baseline.resolve_forecast_requests(spark, data_dir).collect()}
         assert got == want
+
+
+def test_request_answers_equal_the_day_forecast(spark, mid_dir):
+    from dockcast.operators import forecast as fc_ops
+    answers = baseline.baseline_request_answers(spark, mid_dir)
+    resolved = {r["request_id"]: r for r in baseline.resolve_forecast_requests(spark, mid_dir).collect()}
+    rows = answers.collect()
+    per_request = {}
+    for r in rows:
+        per_request.setdefault(r["request_id"], []).append(r)
+    assert set(per_request) == set(resolved)
+    for rid, got in per_request.items():
+        req = resolved[rid]
+        if req["status"] == "ok":
+            hours = sorted(g["hour"] for g in got)
+            assert hours == (list(range(24)) if req["hour"] is None else [req["hour"]])
+        else:
+            assert len(got) == 1 and got[0]["status"] == req["status"]
+            assert got[0]["predicted_available_bikes"] is None and got[0]["bike_shortage_state"] is None
+    # Every ok answer equals the day forecast of its station, date and hour.
+    a = Archive(spark, mid_dir)
+    dates = sorted({r["date"] for r in rows if r["status"] == "ok"})
+    grid = fc_ops.grid(a.catalogue, fc_ops.dates_frame(spark, dates))
+    day = baseline._seasonal_forecast(a, grid).select(*fc_ops.FORECAST_COLUMNS)
+    ok = answers.filter(F.col("status") == "ok").select(*fc_ops.FORECAST_COLUMNS)
+    assert ok.distinct().exceptAll(day.join(ok.select("station", "date", "hour"), ["station", "date", "hour"], "left_semi")
+                        .select(*fc_ops.FORECAST_COLUMNS)).count() == 0
