@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import ngram_join, window_dedup
+from dockcast.llm import ngram_join, quality_model, toxicity, window_dedup
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,27 @@ def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with the group of near duplicates that each belongs to."""
     groups = ngram_join.near_duplicate_groups(table(spark, sf_dir, "documents"))
     return groups.withColumnRenamed("component", "component_id")
+
+
+def _fold(parts: int):
+    """The part of a document: crc32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _judged(scores: DataFrame, held_out) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out to measure the model."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(_fold(5) != 0))
+    return _judged(toxicity.score_toxicity(docs, model), _fold(5) == 0)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out to measure the model."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    model = quality_model.fit_quality(docs, labels.where(_fold(3) != 1))
+    return _judged(quality_model.score_quality(docs, model), _fold(3) == 1)
