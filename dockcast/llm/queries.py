@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import ngram_join, quality_model, toxicity, window_dedup
+from dockcast.llm import fertility, mixing, ngram_join, quality_model, toxicity, window_dedup
+from dockcast.session import materialize
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -46,3 +49,19 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
     model = quality_model.fit_quality(docs, labels.where(_fold(3) != 1))
     return _judged(quality_model.score_quality(docs, model), _fold(3) == 1)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources with weights 1, 2, 3 takes."""
+    return mixing.plan_mix(table(spark, sf_dir, "documents")).select(
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the word rules and the tokenizer bands of their language."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    measured = materialize(fertility.measure_texts(table(spark, sf_dir, "documents"), vocabulary))
+    judged = fertility.judge_texts(measured, fertility.language_bands(measured))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", *fertility.MEASURES, "band_failed")

@@ -17,10 +17,10 @@ from dockcast.llm.samples import fit_in_one_task, labelled_sample
 from dockcast.llm.textarrays import LOWER, mix, rolling, span_hashes, text_blocks, words
 
 #: Labelled documents that a fit reads at most.
-MAX_SAMPLE = 12_000
+MAX_SAMPLE = 16_000
 #: A feature needs to occur in so many documents of the sample.
 MIN_DOCUMENTS = 5
-ALPHA, BETA, L1, L2, EPOCHS = 0.1, 1.0, 1.0, 1.0, 4
+ALPHA, BETA, L1, L2, EPOCHS = 0.3, 1.0, 0.5, 1.0, 4
 STEMS = (4, 5, 7)
 _SLOTS = 1 << 25
 
