@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import fertility, mixing, ngram_join, quality_model, toxicity, window_dedup
+from dockcast.llm import fertility, mixing, ngram_join, quality_model, suffix_dedup, toxicity, window_dedup
 from dockcast.session import materialize
 
 
@@ -65,3 +65,10 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = fertility.judge_texts(measured, fertility.language_bands(measured))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", *fertility.MEASURES, "band_failed")
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the strings of 100 bytes that start earlier in the corpus."""
+    kept = suffix_dedup.remove_earlier_strings(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))

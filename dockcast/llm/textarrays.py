@@ -81,6 +81,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random-looking 64-bit number for each byte."""
+    return _BYTE_CODES[data]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes in each span, equal for equal bytes wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
