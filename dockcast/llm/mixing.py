@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.session import materialize
-
-#: A table of sources with at most so many rows is sent to every task.
-MAX_BROADCAST_SOURCES = 100_000
+from dockcast.llm.sides import counted_side
 
 
 def n_words(text: Column) -> Column:
@@ -53,10 +50,8 @@ def plan_mix(docs: DataFrame, *, id: str = "doc_id", text: str = "text", source:
     in a source without any words nothing is emitted. Repeated rows are treated alike.
     """
     sizes = docs.select(F.col(source).alias("source"), n_words(F.col(text)).alias("size"))
-    targets = materialize(source_targets(sizes, weights, max_repeats)).select(
-        F.col("source").alias("__source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
-    if targets.count() <= MAX_BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    targets = counted_side(source_targets(sizes, weights, max_repeats).select(
+        F.col("source").alias("__source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target")))
     rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.components import connected_components
 from dockcast.llm.repeats import repeated_keys
+from dockcast.llm.sides import counted_side
 from dockcast.llm.textarrays import LOWER, mix, rolling, run_hashes, span_hashes, whole_windows, words
 from dockcast.session import materialize
 
@@ -181,3 +182,13 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     nameless = docs.where(F.col(id).isNull()).select(
         *(F.lit(None).cast("bigint").alias(c) for c in grouped.columns))
     return grouped.unionByName(nameless)
+
+
+def drop_near_duplicates(docs: DataFrame, *, id: str = "doc_id", **settings) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id stay; rows that repeat an id stay or go together.
+    """
+    groups = near_duplicate_groups(docs, id=id, **settings)
+    extra = groups.where(F.col("component") != F.col(id)).select(F.col(id).alias("__extra")).distinct()
+    return docs.join(counted_side(extra), F.col(id) == F.col("__extra"), "left_anti")

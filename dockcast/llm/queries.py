@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import fertility, mixing, ngram_join, quality_model, suffix_dedup, toxicity, window_dedup
+from dockcast.llm import decontaminate, fertility, mixing, ngram_join, quality_model, suffix_dedup, toxicity, window_dedup
 from dockcast.session import materialize
 
 
@@ -72,3 +72,8 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = suffix_dedup.remove_earlier_strings(table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"),
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with the benchmark items that they hold a passage of."""
+    return decontaminate.find_leaks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

@@ -256,8 +256,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     types = (pa.int64(), pa.int64(), pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])), pa.binary())
     for batch in batches:
         rows = []
-        texts = batch.column(1).cast(pa.binary()).to_pylist()
-        for text, firsts, ends in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        texts = batch.column(0).cast(pa.binary()).to_pylist()
+        for text, firsts, ends in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             text, spans = text or b"", []
             if firsts:
                 first, end = np.array(firsts), np.array(ends) + length - 1
@@ -268,10 +268,12 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             kept = b"".join(text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(f for f, _ in spans), len(text)]))
             rows.append((len(text), len(text) - len(kept), [{"first": a, "end": b} for a, b in spans], kept))
         made = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=[batch.schema.names[0], "n_bytes", "n_removed", "removed", "kept_bytes"])
+        yield pa.RecordBatch.from_arrays([*made, *batch.columns[3:]], names=["n_bytes", "n_removed", "removed", "kept_bytes",
+                                                                            *batch.schema.names[3:]])
 
 
-def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "text", length: int = 100,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the bytes of strings that start earlier in the corpus.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
@@ -279,10 +281,12 @@ def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "
     documents. Returns the id, n_bytes, n_removed, removed (maximal byte intervals) and
     kept_bytes, one row for each row of ``docs``. Null and empty texts have no bytes. Rows that
     repeat an id are not earlier than each other at the same place, so repeated rows get equal
-    results; rows without an id come last. Other columns are ignored. The id is a bigint.
+    results; rows without an id come last. The id is a bigint. Columns named in ``keep`` follow
+    the id; others are ignored.
     """
     rank = F.coalesce(F.col(id).cast("bigint"), F.lit((1 << 63) - 1))
-    rows = docs.select(F.col(id).alias(id), rank.alias("__rank"), F.col(text).cast("string").alias("__text"), F.xxhash64(id, text).alias("__key"))
+    own = [F.col(c).alias(f"__own{i}") for i, c in enumerate((id, *keep))]
+    rows = docs.select(*own, rank.alias("__rank"), F.col(text).cast("string").alias("__text"), F.xxhash64(id, text).alias("__key"))
     found = repeated_keys(rows, "__key", "__text", partial(anchor_keys, length=length))
     found = found.groupBy(F.col("key").alias("__key")).agg(F.first("places").alias("__places"))
     bits = bucket_bits(rows, "__text", 4 << 20)
@@ -296,6 +300,18 @@ def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "
             .groupBy("bucket").applyInArrow(shard, "key bigint, first int, end int")
             .groupBy(F.col("key").alias("__key"))
             .agg(F.collect_list(F.struct("first", "end")).alias("__runs")))
-    joined = rows.join(runs.hint("shuffle_hash"), "__key", "left").select(id, "__text", F.col("__runs.first"), F.col("__runs.end"))
-    return joined.mapInArrow(partial(_cut, length=length), f"`{id}` {docs.schema[id].dataType.simpleString()}, n_bytes bigint, "
-                             "n_removed bigint, removed array<struct<first: int, end: int>>, kept_bytes binary")
+    kept = [f"__own{i}" for i in range(len(own))]
+    joined = rows.join(runs.hint("shuffle_hash"), "__key", "left").select(
+        "__text", F.col("__runs.first").alias("first"), F.col("__runs.end").alias("end"), *kept)
+    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
+    cut = joined.mapInArrow(partial(_cut, length=length), f"n_bytes bigint, n_removed bigint, "
+                            f"removed array<struct<first: int, end: int>>, kept_bytes binary, {types}")
+    return cut.select(*(F.col(c).alias(name) for c, name in zip(kept, (id, *keep))), "n_bytes", "n_removed", "removed", "kept_bytes")
+
+
+def without_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """``docs`` with only the kept part of each text; half characters beside a cut go too."""
+    others = tuple(c for c in docs.columns if c not in (id, text))
+    cut = remove_earlier_strings(docs, id=id, text=text, keep=(text, *others), **settings)
+    whole = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return cut.withColumn(text, F.when(F.col("n_removed") > 0, whole).otherwise(F.col(text))).select(*docs.columns)

@@ -99,7 +99,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", id
     return {r.feature: r.weight for r in fit_in_one_task(sample, _fit, "feature bigint, weight double")}
 
 
-def _score(batches: Iterator[pa.RecordBatch], names: np.ndarray, weights: np.ndarray, intercept: float):
+def _score(batches: Iterator[pa.RecordBatch], names: np.ndarray, weights: np.ndarray, intercept: float,
+           below: float | None = None) -> Iterator[pa.RecordBatch]:
+    """Score the texts in the last column; with ``below``, return the rows with a lower score instead."""
     listed = np.zeros(1 << 20, bool)
     low = np.uint64(len(listed) - 1)
     listed[(names & low).astype(np.int64)] = True
@@ -116,8 +118,19 @@ def _score(batches: Iterator[pa.RecordBatch], names: np.ndarray, weights: np.nda
             total = np.bincount(found // max(1, len(names)), weights[found % max(1, len(names))], len(offsets) - 1)
             scores.append(1 / (1 + np.exp(-np.clip(total + intercept, -35, 35))))
         scores = np.concatenate(scores) if scores else np.zeros(0)
-        yield pa.RecordBatch.from_arrays(batch.columns[:-1] + [pa.array(scores)],
-                                         names=batch.schema.names[:-1] + ["score"])
+        if below is not None:
+            own = pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1])
+            yield own.filter(pa.array(scores < below))
+        else:
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + [pa.array(scores)],
+                                             names=batch.schema.names[:-1] + ["score"])
+
+
+def _parts(model: dict[int, float]) -> dict:
+    """The model as sorted feature hashes, their weights and the intercept."""
+    names = np.sort(np.array([k for k in model if k], np.int64).view(np.uint64))
+    weights = np.array([model[int(k)] for k in names.view(np.int64)], float)
+    return {"names": names, "weights": weights, "intercept": model.get(0, 0.0)}
 
 
 def score_toxicity(docs: DataFrame, model: dict[int, float], *, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,9 +139,11 @@ def score_toxicity(docs: DataFrame, model: dict[int, float], *, id: str = "doc_i
     Null and empty texts get the score of a text without features. Repeated rows get equal
     scores; only the text is read to score a row.
     """
-    names = np.array(sorted(k for k in model if k), np.int64).view(np.uint64)
-    names.sort()
-    weights = np.array([model[int(k)] for k in names.view(np.int64)], float)
     rows = docs.select(id, docs[text].cast("string").alias("__text"))
-    return rows.mapInArrow(partial(_score, names=names, weights=weights, intercept=model.get(0, 0.0)),
-                           f"`{id}` {docs.schema[id].dataType.simpleString()}, score double")
+    return rows.mapInArrow(partial(_score, **_parts(model)), f"`{id}` {docs.schema[id].dataType.simpleString()}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: dict[int, float], *, text: str = "text", below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores lower than ``below``, with all their columns."""
+    return docs.select("*", docs[text].cast("string").alias("__text")).mapInArrow(
+        partial(_score, **_parts(model), below=below), docs.schema)
