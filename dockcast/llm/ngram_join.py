@@ -24,6 +24,8 @@ from dockcast.llm.textarrays import LOWER, mix, rolling, run_hashes, span_hashes
 from dockcast.session import materialize
 
 MAX_LEVEL = 8
+#: Words of 64 bits in the bitmap of a set.
+BITMAP_WORDS = 8
 #: 48 bits of a shingle's hash tell the shingles of two documents apart.
 KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -69,7 +71,13 @@ def choose_level(frequencies: np.ndarray, n_unique: int, n: int, overlap: int) -
     return int(levels[np.argmin(entries * (1 + n / levels))])
 
 
-_SETS = "node bigint, n int, n_unique int, taken int, matches int, common int, weight double, tokens array<bigint>"
+def parity_bitmap(keys: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit: sets differ in as many shingles as bits, at least."""
+    bits = mix(keys.view(np.uint64)) % np.uint64(64 * BITMAP_WORDS)
+    return np.packbits(np.bincount(bits.astype(np.int64), minlength=64 * BITMAP_WORDS) & 1).view(np.int64)
+
+
+_SETS = "node bigint, n int, n_unique int, taken int, matches int, common int, weight double, bitmap array<bigint>, tokens array<bigint>"
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -82,11 +90,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
             spare, n_unique = n - -(-percent * n // 100), n - len(keys)
             matches = choose_level(counts[order].astype(np.int64), n_unique, n, n - spare)
             rows.append((node, n, n_unique, max(0, spare + matches - n_unique), matches,
-                         len(keys), counts.sum(dtype=np.float64) / n, keys[order]))
-        types = (pa.int64(), *[pa.int32()] * 5, pa.float64(), pa.list_(pa.int64()))
+                         len(keys), counts.sum(dtype=np.float64) / n, parity_bitmap(keys), keys[order]))
+        types = (pa.int64(), *[pa.int32()] * 5, pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["node", "n", "n_unique", "taken", "matches", "common", "weight", "tokens"])
+                                             names=["node", "n", "n_unique", "taken", "matches", "common", "weight", "bitmap", "tokens"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -119,17 +127,22 @@ def _open_entries(entries: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(mixed.select("token"), "token")
 
 
-def _cross_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Sets of different components that share as many prefix shingles as both ask for.
 
     ``a`` is the smaller set of a pair. It must share more of itself than the larger one, so
     its prefix is shorter. ``place`` is a shingle's place in its set, rarest first.
     """
+    entries = entries.join(sets.select("node", "bitmap"), "node")
+
     def side(c: str) -> DataFrame:
-        return entries.select("token", *(F.col(x).alias(f"{x}_{c}") for x in ("node", "n", "place", "matches", "common", "component")))
+        return entries.select("token", *(F.col(x).alias(f"{x}_{c}") for x in (
+            "node", "n", "place", "matches", "common", "component", "bitmap")))
 
     n_a, n_b, matches = F.col("n_a"), F.col("n_b"), F.least("matches_a", "matches_b")
-    most = F.least("common_a", "common_b")  # only shingles that occur elsewhere can be shared
+    differ = sum(F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(BITMAP_WORDS))
+    # Only shingles that occur elsewhere can be shared, and those that the bitmaps tell apart are not.
+    most = F.least("common_a", "common_b", F.floor((F.col("common_a") + F.col("common_b") - differ) / 2))
     fits = ((F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "node_a") < F.struct("n_b", "node_b"))
             & (100 * n_a >= percent * n_b) & (100 * most >= percent * (n_a + n_b - most))
             & (F.col("place_a") <= n_a - F.ceil(2 * percent * n_a / (100 + percent)) + matches)
@@ -172,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     links = materialize(links.union(_similar(_star_pairs(still_open, "node"), sets, percent)))
     labels = connected_components(links)
     still_open = materialize(_open_entries(still_open.drop("component"), labels))
-    links = materialize(links.union(_similar(_cross_pairs(still_open, percent), sets, percent)))
+    links = materialize(links.union(_similar(_cross_pairs(still_open, sets, percent), sets, percent)))
     labels = connected_components(links)
     members = found.select("id", "n", "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
