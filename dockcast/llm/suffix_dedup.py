@@ -27,7 +27,7 @@ SEND_BYTES, ARRAY_BYTES = 4 << 20, 4 << 20
 TEXTS, REMOVED = 0, 1
 
 _STRETCHES = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("ranks", pa.binary()),
-                        ("starts", pa.binary()), ("sizes", pa.binary()), ("text", pa.binary()), ("n_text", pa.int64())])
+                        ("starts", pa.binary()), ("sizes", pa.binary()), ("tags", pa.binary()), ("text", pa.binary()), ("n_text", pa.int64())])
 _RUNS = pa.schema([("key", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
 
 
@@ -70,8 +70,9 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def _stretch_rows(held: list[tuple], bits: int, length: int) -> pa.RecordBatch:
-    keys, ranks, starts, sizes, groups, hashes = (np.concatenate([h[i] for h in held]) for i in range(6))
-    text = np.concatenate([h[6] for h in held])
+    keys, ranks, starts, sizes, groups, hashes, again = (np.concatenate([h[i] for h in held]) for i in range(7))
+    text = np.concatenate([h[7] for h in held])
+    tags = (groups & np.uint64(0xFFFF)).astype(np.uint32) << np.uint32(1) | again
     at = np.append(0, np.cumsum(sizes + length - 1))[:-1]
     order = np.lexsort((starts, ranks, hashes))
     first = np.append(True, hashes[order][1:] != hashes[order][:-1])
@@ -89,7 +90,7 @@ def _stretch_rows(held: list[tuple], bits: int, length: int) -> pa.RecordBatch:
             own = chosen[a:b]
             part = _slices(text, at[own], sizes[own] + length - 1).tobytes() if kind == TEXTS else b""
             rows.append((int(bucket[own[0]]), kind, *(pack(x[own]) for x in (keys, ranks)),
-                         *(pack(x[own].astype(np.int32)) for x in (starts, sizes)),
+                         *(pack(x[own].astype(np.int32)) for x in (starts, sizes)), pack(tags[own]),
                          pa.compress(part, "zstd", asbytes=True), len(part)))
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _STRETCHES.types)], schema=_STRETCHES)
 
@@ -116,8 +117,12 @@ def _stretches(batches: Iterator[pa.RecordBatch], bits: int, length: int) -> Ite
             sizes = np.diff(np.append(np.flatnonzero(new), len(at)))
             owner = np.searchsorted(offsets, starts, "right") - 1
             text = _slices(data, starts, sizes + length - 1)
+            names, number = np.unique(pieces[repeated], return_inverse=True)
+            listed = np.sort(number << 32 | repeated)
+            mine = np.searchsorted(names, anchors[starts]) << 32
+            times = np.searchsorted(listed, mine + starts + sizes + length - PIECE) - np.searchsorted(listed, mine + starts)
             held.append((keys[row:end][owner], ranks[row:end][owner], starts - offsets[owner], sizes, mix(anchors[starts]),
-                         run_hashes(byte_codes(data), starts, starts + sizes + length - 1), text))
+                         run_hashes(byte_codes(data), starts, starts + sizes + length - 1), times > 1, text))
             n += len(text)
             if n >= SEND_BYTES:
                 yield _stretch_rows(held, bits, length)
@@ -204,14 +209,15 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> tuple[n
 def _shard(table: pa.Table, length: int) -> pa.Table:
     out, held = [], []
     for r in table.to_pylist():
-        own = [unpack(r["keys"], np.int64), unpack(r["ranks"], np.int64), unpack(r["starts"], np.int32), unpack(r["sizes"], np.int32)]
+        own = [unpack(r["keys"], np.int64), unpack(r["ranks"], np.int64), unpack(r["starts"], np.int32),
+               unpack(r["sizes"], np.int32), unpack(r["tags"], np.uint32)]
         if r["kind"] == REMOVED:
             out.append((own[0], own[2], own[2] + own[3]))
         else:
             held.append((*own, np.frombuffer(pa.decompress(r["text"], r["n_text"], "zstd"), np.uint8)))
     if held:
-        keys, ranks, starts, sizes = (np.concatenate([h[i] for h in held]) for i in range(4))
-        text, spans = np.concatenate([h[4] for h in held]), sizes.astype(np.int64) + length - 1
+        keys, ranks, starts, sizes, tags = (np.concatenate([h[i] for h in held]) for i in range(5))
+        text, spans = np.concatenate([h[5] for h in held]), sizes.astype(np.int64) + length - 1
         at = np.append(0, np.cumsum(spans))
         hashes = run_hashes(byte_codes(text), at[:-1], at[1:])
         order = np.lexsort((starts, ranks, hashes))
@@ -219,6 +225,9 @@ def _shard(table: pa.Table, length: int) -> pa.Table:
         copy = (ranks[order] != ranks[lead]) | (starts[order] != starts[lead])
         copies, own = order[copy], order[~copy]
         out.append((keys[copies], starts[copies], starts[copies] + sizes[copies]))
+        # A stretch whose anchor stands in no other one, and in it only once, repeats nothing.
+        _, group, members = np.unique(tags[own] >> 1, return_inverse=True, return_counts=True)
+        own = own[(members[group] > 1) | (tags[own] & 1 > 0)]
         own = own[np.lexsort((starts[own], ranks[own]))]
         known = np.zeros(0, np.uint64)
         cuts = np.searchsorted(np.cumsum(spans[own]), np.arange(0, spans[own].sum(), ARRAY_BYTES), "left")
@@ -295,7 +304,7 @@ def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "
         return _shard(table, length)
 
     again = rows.join(found.hint("shuffle_hash"), "__key").select("__key", "__rank", "__text", "__places")
-    schema = "bucket int, kind int, keys binary, ranks binary, starts binary, sizes binary, text binary, n_text bigint"
+    schema = "bucket int, kind int, keys binary, ranks binary, starts binary, sizes binary, tags binary, text binary, n_text bigint"
     runs = (again.mapInArrow(partial(_stretches, bits=bits, length=length), schema)
             .groupBy("bucket").applyInArrow(shard, "key bigint, first int, end int")
             .groupBy(F.col("key").alias("__key"))
