@@ -17,7 +17,7 @@ from dockcast.llm.samples import fit_in_one_task, labelled_sample
 from dockcast.llm.textarrays import LOWER, mix, rolling, span_hashes, text_blocks, words
 
 #: Labelled documents that a fit reads at most.
-MAX_SAMPLE = 16_000
+MAX_SAMPLE = 12_000
 #: A feature needs to occur in so many documents of the sample.
 MIN_DOCUMENTS = 5
 ALPHA, BETA, L1, L2, EPOCHS = 0.3, 1.0, 0.5, 1.0, 4
@@ -78,12 +78,15 @@ def _fit(sample: pa.Table) -> pa.Table:
         for hashes in _distinct(data, offsets):
             at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
             seen[at] = np.minimum(seen[at], 254) + 1
-    rows = []
+    common = np.flatnonzero(seen >= MIN_DOCUMENTS)
+    names, rows = np.zeros(len(common), np.uint64), []
     for _, _, data, offsets in text_blocks(column):
-        rows += [h[seen[(h & np.uint64(_SLOTS - 1)).astype(np.int64)] >= MIN_DOCUMENTS] for h in _distinct(data, offsets)]
-    names, at = np.unique(np.concatenate(rows), return_inverse=True)
-    cuts = np.cumsum([len(r) for r in rows])[:-1]
-    weights = ftrl(np.split(at, cuts), labels, len(names))
+        for hashes in _distinct(data, offsets):
+            at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+            often = seen[at] >= MIN_DOCUMENTS
+            rows.append(np.searchsorted(common, at[often]).astype(np.int32))
+            names[rows[-1]] = hashes[often]
+    weights = ftrl([np.unique(r) for r in rows], labels, len(names))
     kept = np.flatnonzero(weights[:-1])
     return pa.table({"feature": np.append(names[kept], np.uint64(0)).view(np.int64),
                      "weight": np.append(weights[kept], weights[-1])})
