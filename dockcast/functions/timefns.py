@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from dockcast.functions.holidays import is_holiday
 
 
+#: A whole instant: date, time and offset. A cast alone would complete a lone time with today's date.
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+
+
 def parse_instant(text: Column | str) -> Column:
-    """ISO-8601 text with offset -> TimestampType; null when it does not parse."""
+    """ISO-8601 text with date, time and offset -> TimestampType; null for anything else."""
     col = F.col(text) if isinstance(text, str) else text
-    return col.try_cast("timestamp")
+    return F.when(col.rlike(ISO_INSTANT), col.try_cast("timestamp"))
 
 
 def local_wall_clock(instant: Column | str, zone: str) -> Column:

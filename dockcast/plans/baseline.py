@@ -436,4 +436,4 @@ def day_forecast_documents(spark: SparkSession, data_dir: str, date: str = setti
         "dock_shortage_probability": F.round("dock_shortage_probability", 3)})
     nested = forecast.nest_day(rounded)
     return nested.withColumn("document", F.to_json(F.struct("station", "station_name", "capacity", "date",
-                                                            "predictions")))
+                                                            "predictions"), {"ignoreNullFields": "false"}))

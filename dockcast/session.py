@@ -84,9 +84,16 @@ def materialize(df):
     spark = df.sparkSession
     path = work_path(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    _delete_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system drop a table that this session wrote when the session's JVM ends."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+
+
 _SHARED_TABLES: dict = {}
 
 
@@ -112,5 +119,6 @@ def shared_table(spark: SparkSession, key: str, build):
     df = build()
     path = work_path(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    _delete_on_exit(spark, path)
     _SHARED_TABLES[full_key] = path
     return spark.read.schema(df.schema).parquet(path)

@@ -86,3 +86,10 @@ def test_clip_counts(spark):
     df = spark.createDataFrame([(-0.3, 19), (21.7, 19), (None, 19), (25.0, None), (-2.0, None)], "p double, c int")
     got = [r[0] for r in df.select(clip_count(F.col("p"), F.col("c"))).collect()]
     assert got == [0.0, 19.0, None, 25.0, 0.0]
+
+
+def test_only_whole_instants_parse(spark):
+    texts = ["2025-01-02T03:04:05+00:00", "2025-01-02T03:04:05+02:00", "2025-01-02 03:04:05Z", "12:30", "2025", "2025-01-02", "x", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.s for r in rows.select("i", parse_instant("t").cast("string").alias("s")).collect()}
+    assert got == dict(enumerate(["2025-01-02 03:04:05", "2025-01-02 01:04:05", "2025-01-02 03:04:05", *[None] * 5]))

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dockcast.operators import storage
 from dockcast.plans import dataset, feed
 from dockcast.plans.feed import write_daily_readings, write_station_snapshots
 from dockcast.sources import tables
@@ -86,3 +87,23 @@ def test_history_upsert_rewrites_only_landing_dates(spark, small_dir, scratch):
     feed.upsert_into_history(spark, small_dir, path)
     assert spark.read.parquet(path).count() == n_first
     assert {d: os.listdir(os.path.join(path, f"reading_date={d}")) for d in before} == before
+
+
+def test_polls_of_one_day_are_kept_apart(spark, scratch):
+    rows = [(1, dt.datetime(2025, 10, 1, hour), n, 10, 5, 5, dt.datetime(2025, 10, 1, hour)) for hour in (8, 17) for n in (3, 1, 2)]
+    polls = spark.createDataFrame(rows, "feed_id long, poll_minute timestamp, number long, bike_stands int, "
+                                        "available_bike_stands int, available_bikes int, last_update timestamp")
+    path = os.path.join(scratch, "polls")
+    for hour in (8, 17, 17):
+        feed.write_poll_snapshots(polls.filter(F.hour("poll_minute") == hour), path)
+    assert spark.read.parquet(path).count() == 6
+
+
+def test_large_date_is_written_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "wide")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        storage.overwrite_partitions(spark.range(5000).selectExpr("id", "date'2025-01-01' AS day"), path, "day", ["id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(path).inputFiles()) > 1
