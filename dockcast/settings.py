@@ -32,6 +32,8 @@ TREE_ITERATIONS = 300
 TREE_STEP_SIZE = 0.08
 TREE_MAX_DEPTH = 8
 TREE_SEED = 42
+# Readings that a leaf holds at least.
+TREE_MIN_LEAF_ROWS = 20
 
 # Forecast dates used when none are given.
 DEFAULT_FORECAST_START = "2025-10-01"
