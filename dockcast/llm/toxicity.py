@@ -17,7 +17,7 @@ from dockcast.llm.samples import fit_in_one_task, labelled_sample
 from dockcast.llm.textarrays import LOWER, mix, rolling, span_hashes, text_blocks, words
 
 #: Labelled documents that a fit reads at most.
-MAX_SAMPLE = 12_000
+MAX_SAMPLE = 16_000
 #: A feature needs to occur in so many documents of the sample.
 MIN_DOCUMENTS = 5
 ALPHA, BETA, L1, L2, EPOCHS = 0.3, 1.0, 0.5, 1.0, 4
@@ -71,22 +71,24 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, n_features: int, seed: int
 
 def _fit(sample: pa.Table) -> pa.Table:
     """Hashes and weights of the features that keep a weight; the intercept has hash 0."""
-    sample = sample.combine_chunks()
-    column, labels = sample.column("text").chunk(0), sample.column("label").to_numpy()
+    def documents() -> Iterator[np.ndarray]:
+        for column in sample.column("text").chunks:
+            for _, _, data, offsets in text_blocks(column):
+                yield from _distinct(data, offsets)
+
     seen = np.zeros(_SLOTS, np.uint8)
-    for _, _, data, offsets in text_blocks(column):
-        for hashes in _distinct(data, offsets):
-            at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
-            seen[at] = np.minimum(seen[at], 254) + 1
+    for hashes in documents():
+        at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        seen[at] = np.minimum(seen[at], 254) + 1
     common = np.flatnonzero(seen >= MIN_DOCUMENTS)
     names, rows = np.zeros(len(common), np.uint64), []
-    for _, _, data, offsets in text_blocks(column):
-        for hashes in _distinct(data, offsets):
-            at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
-            often = seen[at] >= MIN_DOCUMENTS
-            rows.append(np.searchsorted(common, at[often]).astype(np.int32))
-            names[rows[-1]] = hashes[often]
-    weights = ftrl([np.unique(r) for r in rows], labels, len(names))
+    for hashes in documents():
+        at = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        often = seen[at] >= MIN_DOCUMENTS
+        places = np.searchsorted(common, at[often]).astype(np.int32)
+        names[places] = hashes[often]
+        rows.append(np.unique(places))
+    weights = ftrl(rows, sample.column("label").to_numpy(), len(names))
     kept = np.flatnonzero(weights[:-1])
     return pa.table({"feature": np.append(names[kept], np.uint64(0)).view(np.int64),
                      "weight": np.append(weights[kept], weights[-1])})
