@@ -84,12 +84,20 @@ def reading_cadence(local_distinct: DataFrame) -> DataFrame:
 
 
 def station_day_reading_counts(local: DataFrame) -> DataFrame:
-    """Per station and local day: readings, distinct readings, distinct hours, first and last."""
-    reading = F.struct("bike_stands", "available_bike_stands", "available_bikes", "last_update")
-    return local.groupBy("number", "date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct(reading).alias("distinct_readings"),
-        F.count_distinct("hour").alias("hours"),
-        F.min("local_time").alias("first_local"),
-        F.max("local_time").alias("last_local"),
-    )
+    """Per station and local day: readings, distinct readings, distinct hours, first and last.
+
+    Readings are counted by reading, then by hour, then by day: two distinct counts in one
+    step would send every reading through the shuffle several times.
+    """
+    def span(first: str, last: str):
+        return F.min(first).alias("first_local"), F.max(last).alias("last_local")
+
+    per_reading = local.groupBy("number", "date", "hour", "bike_stands", "available_bike_stands",
+                                "available_bikes", "last_update").agg(
+        F.count(F.lit(1)).alias("readings"), *span("local_time", "local_time"))
+    per_hour = per_reading.groupBy("number", "date", "hour").agg(
+        F.sum("readings").alias("readings"), F.count(F.lit(1)).alias("distinct_readings"),
+        *span("first_local", "last_local"))
+    return per_hour.groupBy("number", "date").agg(
+        F.sum("readings").alias("readings"), F.sum("distinct_readings").alias("distinct_readings"),
+        F.count("hour").alias("hours"), *span("first_local", "last_local"))

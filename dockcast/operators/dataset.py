@@ -22,14 +22,13 @@ def build_training_dataset(raw_readings: DataFrame, snapshots: DataFrame,
     """Every reading of stations with >= ``min_days`` local days, with features and names.
 
     Readings are not deduplicated: a reading repeated in two daily files gives two
-    rows. The keep-list has one row per station and is applied as a semi join;
-    names come from the newest snapshot and are joined on the station number.
+    rows. One table of the kept stations and their names, from the newest snapshot, is
+    joined to the readings once, so a station with many readings can be split over tasks.
     """
     local = readings.local_features(raw_readings, zone)
-    kept = kept_stations(local, min_days).select("number")
+    kept = kept_stations(local, min_days).select(F.col("number").alias("station"))
     names = stations.newest_names(stations.latest_snapshot(snapshots))
-    rows = local.join(kept, "number", "left_semi").withColumnRenamed("number", "station")
-    return (rows.join(names, "station", "left")
+    return (local.withColumnRenamed("number", "station").join(kept.join(names, "station", "left"), "station")
             .withColumnRenamed("bike_stands", "capacity")
             .select(*DATASET_COLUMNS))
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.names import file_date, parse_position
 
+#: Station codes are counted within blocks of 2 ** CODE_BLOCK_BITS neighbouring numbers.
+CODE_BLOCK_BITS = 10
+
 SNAPSHOT_COLUMNS = ("snapshot_date", "station_numbers", "station_names", "station_addresses",
                     "lon", "lat", "station_capacities", "status")
 
@@ -47,12 +50,16 @@ def duplicate_names(latest: DataFrame) -> DataFrame:
 def station_codes(dataset: DataFrame) -> DataFrame:
     """Dense 0-based codes in numeric order of station number.
 
-    The ranking window runs over the distinct stations only (one row per station),
-    never over readings.
+    Stations are numbered within blocks of neighbouring numbers, and each block starts
+    after the stations of all lower blocks, so only block sizes are ordered in one task.
     """
-    stations = dataset.select("station").distinct()
-    return stations.select(
-        "station", (F.row_number().over(Window.orderBy("station")) - 1).cast("int").alias("station_code"))
+    stations = dataset.select("station").distinct().withColumn("block", F.shiftright("station", CODE_BLOCK_BITS))
+    lower = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stations.groupBy("block").agg(F.count(F.lit(1)).alias("size")).select(
+        "block", F.coalesce(F.sum("size").over(lower), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("station")) - 1
+    return stations.withColumn("place", place).join(starts, "block").select(
+        "station", (F.col("start") + F.col("place")).cast("int").alias("station_code"))
 
 
 def geographic_reference(latest: DataFrame, dataset: DataFrame) -> DataFrame:

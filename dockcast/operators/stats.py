@@ -44,14 +44,15 @@ def _ranked(values: DataFrame, groups: list[str], value: str, weight: str, bucke
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
     """Per group, linearly interpolated quantiles (position q(n-1) of the sorted values).
 
     Returns ``groups`` + one column per entry of ``probs`` + ``rows`` (n). Null
     values are left out. Matches NumPy's default quantile and Spark's ``percentile``.
+    With ``weight``, a whole-number column, a row stands for that many equal ones.
     """
     values = materialize(df.filter(F.col(value).isNotNull())
-                         .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__w")))
+                         .groupBy(*groups, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__w")))
     ranked = _ranked(values, groups, value, "__w", buckets)
     totals = values.groupBy(*groups).agg(F.sum("__w").alias("rows"))
     wanted = totals.select(*groups, "rows", F.explode(F.array(*[

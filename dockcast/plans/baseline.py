@@ -82,7 +82,13 @@ def _test_probabilities(a: Archive) -> DataFrame:
 
 
 def risk_cuts(a: Archive) -> DataFrame:
-    return exact_quantiles(_train_probabilities(a), ["target"], "p", CUT_NAMES)
+    """Percentiles of the probabilities of all train rows.
+
+    Every labelled train row is predicted by its own cell, so each cell's mean counts as
+    often as the cell has rows; the rows themselves aren't read again.
+    """
+    cells = a.train_profile.long().where((F.col("level") == "cell") & F.col("target").isin(*SHORTAGE_P))
+    return exact_quantiles(cells, ["target"], "mean", CUT_NAMES, weight="rows")
 
 
 def baseline_risk_thresholds(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS,

@@ -27,7 +27,7 @@ def build_training_dataset(spark: SparkSession, data_dir: str, min_days: int = s
 
 def station_codes(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
     """Dense 0-based codes of the dataset stations in numeric order."""
-    return _archive(spark, data_dir, min_days=min_days).codes
+    return stations.station_codes(_archive(spark, data_dir, min_days=min_days).dataset_plan)
 
 
 def build_geographic_reference(spark: SparkSession, data_dir: str,
@@ -82,10 +82,10 @@ def capacity_source_mismatch(spark: SparkSession, data_dir: str,
 def dataset_summary(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
     """The dataset build's log as one row: files, readings, stations seen and kept, dates."""
     a = _archive(spark, data_dir, min_days=min_days)
-    raw = a.raw_readings.agg(
-        F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("readings"),
+    raw = a.raw_readings.groupBy("source_file", "number").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count_distinct("source_file").alias("files"), F.coalesce(F.sum("n"), F.lit(0)).alias("readings"),
         F.count_distinct("number").alias("stations_seen"))
-    per_station = a.dataset.groupBy("station").agg(
+    per_station = a.dataset_plan.groupBy("station").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("d0"), F.max("date").alias("d1"),
         F.max(F.col("station_name").isNotNull().cast("int")).alias("named"))
     kept = per_station.agg(

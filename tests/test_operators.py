@@ -222,3 +222,19 @@ def test_day_forecast_documents_nest_24_hours(spark, small_dir):
         body = json.loads(d["document"])
         assert body["date"] == "2025-10-26" and [p["hour"] for p in body["predictions"]] == list(range(24))
         assert all(p["bike_shortage_risk"]["state"] in ("safe", "uncertain", "high_risk") for p in body["predictions"])
+
+
+def test_weighted_quantiles_equal_those_of_repeated_rows(spark):
+    rows = [("a", 0.1, 3), ("a", 0.5, 1), ("a", 0.9, 4), ("b", 0.2, 1), ("b", None, 5)]
+    cells = spark.createDataFrame(rows, "g string, v double, n bigint")
+    spread = spark.createDataFrame([(g, v) for g, v, n in rows for _ in range(n)], "g string, v double")
+    probs = {"lo": 0.7, "hi": 0.9}
+    assert (sorted(exact_quantiles(cells, ["g"], "v", probs, weight="n").collect())
+            == sorted(exact_quantiles(spread, ["g"], "v", probs).collect()))
+
+
+def test_station_codes_run_on_over_blocks_of_numbers(spark):
+    numbers = [1, 2, 1023, 1024, 5000, 90_001, 1_090_001, 7_000_000_000]
+    table = spark.createDataFrame([(n,) for n in numbers[::-1] * 2], "station bigint")
+    codes = {r.station: r.station_code for r in stations.station_codes(table).collect()}
+    assert codes == {n: i for i, n in enumerate(numbers)}
