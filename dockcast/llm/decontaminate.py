@@ -1,10 +1,8 @@
 """Find passages of benchmark items in documents.
 
-Windows of a document as long as an item get SimHash fingerprints of their words. The
-fingerprints are cut into one block more than the allowed distance, so two fingerprints
-within that distance agree in a block, and windows meet items over equal blocks. The exact
-similarity of weighted shingles then decides. Only windows that line up with an item on a
-common shingle are made: others share nothing with any item.
+Documents meet items over equal shingles of words. Only a document that holds as large a part
+of an item's shingles as the similarity asks for can have a similar window; there the exact
+similarity of weighted shingles decides, for every window that could be the best one.
 """
 
 from __future__ import annotations
@@ -14,10 +12,6 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.sides import counted_side
 
-#: Largest number of different fingerprint bits; 16 blocks of 4 bits find all such pairs.
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
-
 
 def word_codes(text: Column) -> Column:
     """Hashes of the lower-case words of a text; words are separated by space and tab to carriage return."""
@@ -31,58 +25,51 @@ def shingles(codes: Column, width: int = 5) -> Column:
     return F.transform(places, lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(width))))
 
 
-def simhash(codes: Column) -> Column:
-    """64 bits, each the majority of that bit in all word hashes."""
-    ones = lambda b: F.aggregate(codes, F.lit(0), lambda n, c: n + F.getbit(c, b))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda out, b: out.bitwiseOR(
-        F.when(2 * ones(b) > F.size(codes), F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint"))))
-
-
-def blocks(fingerprint: Column) -> Column:
-    """The blocks of a fingerprint, each with its number."""
-    return F.transform(F.sequence(F.lit(0), F.lit(RADIUS)), lambda i: F.struct(
-        i.alias("block"), F.call_function("shiftright", fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("bits")))
+def best_similarity(hits: Column, size: Column, places: Column) -> Column:
+    """The largest weighted Jaccard similarity of an item and a window of a document.
 
-
-def counted(items: Column) -> Column:
-    """Each element hashed with how often it stood before, so sets of these compare like weighted sets."""
-    return F.transform(items, lambda x, i: F.xxhash64(x, F.size(F.filter(F.slice(items, F.lit(1), i), lambda y: y == x))))
+    ``hits`` are the document's shingles that the item has, as (place, shingle, times) in order of
+    place, ``times`` being how often the item has it; ``size`` and ``places`` count all shingles of
+    the item and the document. Moving a window on to its next hit loses nothing, so the best
+    window starts at a hit.
+    """
+    def similarity(hit, i):
+        inside = F.sort_array(F.transform(
+            F.filter(F.slice(hits, i + 1, size), lambda h: h["place"] < hit["place"] + size),
+            lambda h: F.struct(h["shingle"].alias("shingle"), h["times"].alias("times"))))
+        # Equal shingles are neighbours now; those beyond the item's own number don't count.
+        common = F.size(F.flatten(F.transform(F.array(inside), lambda w: F.filter(
+            w, lambda h, k: (k < h["times"]) | (F.get(w, k - h["times"]) != h)))))
+        either = F.least(size, places - hit["place"]) + size
+        return F.get(F.transform(F.array(common), lambda c: c / (either - c)), 0)
+    return F.array_max(F.transform(hits, similarity))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_id", text: str = "text", item: str = "item_id",
                item_text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """The documents that hold a passage similar to a benchmark item: (id, item, similarity).
 
-    A window of as many words as the item counts if the weighted Jaccard similarity of its
-    shingles of ``width`` words and the item's is at least ``percent`` / 100. Each document
-    and item is returned once, with the best window's similarity. Rows without text, id or words
-    match nothing; repeated rows count once.
+    A window of as many words as the item, or of fewer at the document's end, counts if the
+    weighted Jaccard similarity of its shingles of ``width`` words and the item's is at least
+    ``percent`` / 100. Each document and item is returned once, with the best window's
+    similarity. Rows without text, id or words match nothing; repeated rows count once.
     """
-    items = (benchmark.where(F.col(item).isNotNull())
-             .select(F.col(item).alias("item"), word_codes(F.col(item_text)).alias("codes")).where("codes is not null")
-             .withColumn("length", F.size("codes")).withColumn("shingles", shingles(F.col("codes"), width)))
-    texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    seeds = counted_side(items.select("length", F.posexplode("shingles").alias("offset", "shingle")).distinct())
-    starts = (texts.withColumn("codes", word_codes(F.col("text"))).where("codes is not null")
-              .select("id", F.posexplode(shingles(F.col("codes"), width)).alias("place", "shingle"))
-              .join(seeds, "shingle")
-              .select("id", "length", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start")).distinct())
-    windows = counted_side(starts.groupBy("id").agg(F.collect_set(F.struct("start", "length")).alias("windows")))
-    found = (texts.join(windows, "id").withColumn("codes", word_codes(F.col("text"))).where("codes is not null")
-             .select("id", F.explode(F.transform("windows", lambda w: F.struct(
-                 w["length"].alias("length"), F.slice("codes", w["start"] + 1, w["length"]).alias("codes")))).alias("w"))
-             .select("id", "w.length", "w.codes").where(F.size("codes") > 0).distinct()
-             .withColumn("print", simhash(F.col("codes"))).withColumn("parts", counted(shingles(F.col("codes"), width))))
-    prints = counted_side(items.select("item", "length", simhash(F.col("codes")).alias("item_print"),
-                                       counted(F.col("shingles")).alias("item_parts"))
-                          .withColumn("b", F.explode(blocks(F.col("item_print")))).select("*", "b.*").drop("b"))
-    near = (found.withColumn("b", F.explode(blocks(F.col("print")))).select("*", "b.*").drop("b")
-            .join(prints, ["length", "block", "bits"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
-    common = F.size(F.array_intersect("parts", "item_parts"))
-    either = F.size("parts") + F.size("item_parts") - common
-    return (near.where(100 * common >= percent * either)
-            .groupBy(F.col("id").alias(id), F.col("item").alias(item)).agg(F.max(common / either).alias("similarity")))
+    def shingled(rows, key, content, name, count):
+        whole = F.col(content).cast("string")
+        codes = (rows.where(F.col(key).isNotNull())
+                 .select(F.col(key).alias(name), F.xxhash64(whole).alias(f"{name}_text"), word_codes(whole).alias("codes")).where("codes is not null"))
+        return codes.select(name, f"{name}_text", F.greatest(F.size("codes") - width + 1, F.lit(1)).alias(count),
+                            F.posexplode(shingles(F.col("codes"), width)).alias("place", "shingle"))
+
+    seeds = counted_side(shingled(benchmark, item, item_text, "item", "size").distinct()
+                         .groupBy("item", "item_text", "size", "shingle").agg(F.count("*").cast("int").alias("times")))
+    hits = (shingled(docs, id, text, "doc", "places").join(seeds, "shingle")
+            .groupBy("doc", "doc_text", "places", "item", "item_text", "size")
+            .agg(F.sort_array(F.collect_set(F.struct("place", "shingle", "times"))).alias("hits")))
+    return (hits.where(100 * F.size("hits") >= percent * F.col("size"))
+            .withColumn("similarity", best_similarity(F.col("hits"), F.col("size"), F.col("places")))
+            .where(F.col("similarity") >= percent / 100)
+            .groupBy(F.col("doc").alias(id), F.col("item").alias(item)).agg(F.max("similarity").alias("similarity")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_id", **settings) -> DataFrame:

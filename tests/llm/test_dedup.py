@@ -111,6 +111,35 @@ def test_benchmark_passages_are_found(spark, docs, texts):
     assert found == {(4, 1): 1.0, (5, 1): 1.0, (6, 1): 1.0}
 
 
+def _similarity(a: list[str], b: list[str]) -> float:
+    """Weighted Jaccard similarity of the shingles of five words."""
+    x, y = (Counter(tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))) for w in (a, b))
+    return (x & y).total() / (x | y).total()
+
+
+def test_cut_and_edited_passages_are_found(spark):
+    # Made-up passages of random words: changed at their edges, with words put in, repeated, or at the end of a document.
+    pick = random.Random(5)
+    words = lambda n: ["".join(pick.choices("abcdefgh", k=5)) for _ in range(n)]
+    items = [words(n) for n in (30, 60, 100)] + [words(3) * 12]
+    texts = []
+    for item in items:
+        for cut in range(0, 9):
+            head = pick.randint(0, cut)
+            core = item[head:len(item) - (cut - head)]
+            middle = len(core) // 2
+            texts += [words(20) + core + words(20), words(9) + core, core[:middle] + words(cut) + core[middle:] + words(9)]
+    want = {}
+    for d, text in enumerate(texts):
+        i = d // 27
+        best = max(_similarity(text[s:s + len(items[i])], items[i]) for s in range(max(len(text) - 4, 1)))
+        if best >= 0.75:
+            want[d, i] = best
+    frame = lambda rows, name: spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(rows)], f"{name} bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert found == want
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none"))
     none = spark.read.parquet(str(tmp_path / "none"))
