@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.textarrays import span_hashes, text_blocks, words
@@ -124,15 +124,35 @@ def _length_class():
     return F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int")
 
 
+def _quartiles(texts: DataFrame, min_texts: int) -> DataFrame:
+    """Quartiles of each measure by language and length, over the nearest lengths that have ``min_texts`` texts together.
+
+    ``enough`` is false if all lengths of the language have fewer; the quartiles are of all of them then.
+    """
+    sizes = texts.groupBy("language", "length").agg(F.count("*").alias("texts"))
+    reach = F.abs(F.col("length") - F.col("near"))
+    nearest = Window.partitionBy("language", "length").orderBy(reach)
+    ranges = (sizes.select("language", "length").join(sizes.select("language", F.col("length").alias("near"), "texts"), "language")
+              .select("language", "length", reach.alias("reach"), F.sum("texts").over(nearest).alias("together"))
+              .groupBy("language", "length").agg(F.min(F.when(F.col("together") >= min_texts, F.col("reach"))).alias("least"), F.max("reach").alias("most"))
+              .select(F.col("language").alias("of"), "length", F.coalesce("least", "most").alias("reach"), F.col("least").isNotNull().alias("enough")))
+    return (texts.withColumnRenamed("length", "near").join(F.broadcast(ranges), (F.col("language") == F.col("of")) & (reach <= F.col("reach")))
+            .groupBy("language", "length", "enough").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES)))
+
+
 def language_bands(measured: DataFrame, width: float = 8.0, min_texts: int = 50) -> DataFrame:
     """The range of each measure that usual texts of a language and length keep.
 
     A band reaches ``width`` times the distance between median and quartile beyond the median,
-    and a twentieth of the median at least. It takes ``min_texts`` texts to set a band.
+    and a twentieth of the median at least. Every language and length of the texts has a band:
+    with fewer than ``min_texts`` texts it takes in the neighbouring lengths, up to the whole
+    language; a language with fewer has the bands of all texts.
     """
-    quartiles = (measured.where("chars_per_token is not null").groupBy("language", _length_class().alias("length"))
-                 .agg(F.count("*").alias("texts"), *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES))
-                 .where(F.col("texts") >= min_texts))
+    texts = measured.where("chars_per_token is not null").select("language", _length_class().alias("length"), *MEASURES)
+    own = _quartiles(texts, min_texts)
+    every = _quartiles(texts.withColumn("language", F.lit("")), min_texts).select("length", *(F.col(m).alias(f"all_{m}") for m in MEASURES))
+    quartiles = own.join(F.broadcast(every), "length").select(
+        "language", "length", *(F.when(F.col("enough"), F.col(m)).otherwise(F.col(f"all_{m}")).alias(m) for m in MEASURES))
     columns = [F.col("language"), F.col("length")]
     for m in MEASURES:
         low, mid, high = (F.element_at(m, i) for i in (1, 2, 3))
@@ -146,7 +166,7 @@ def judge_texts(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """``measured`` with base_failed, band_failed (the measures outside their band) and kept.
 
     Texts fail the base rules with fewer than 10 words or with over a fifth of them in repeated
-    windows. Without a band for its language and length a text passes by measure.
+    windows. ``bands`` are those of the same texts, so every text with words has one.
     """
     outside = F.filter(F.array(*(
         F.when((F.col(m) < F.col(f"{m}_low")) | (F.col(m) > F.col(f"{m}_high")), F.lit(m)) for m in MEASURES)),

@@ -65,6 +65,17 @@ def test_text_rules(spark):
     assert got[3].word_chars == 4 and got[3].chars_per_token > 0
 
 
+def test_small_languages_and_rare_lengths_are_judged(spark):
+    # Made-up measures: 60 usual texts, two rare lengths and a language of two texts; ids from 100 on fit badly.
+    usual = [(i, "en", 100, 0, 4.0 + i % 5 / 10, 0.01, 6.0) for i in range(60)]
+    rare = [(60, "en", 300, 0, 4.1, 0.01, 6.1), (100, "en", 300, 0, 1.0, 0.9, 6.0), (101, "en", 5000, 0, 1.1, 0.01, 6.0),
+            (61, "es", 100, 0, 4.2, 0.01, 6.0), (102, "es", 100, 0, 1.0, 0.8, 6.0)]
+    measured = spark.createDataFrame(usual + rare, "doc_id int, language string, n_words bigint, n_repeat_words bigint, "
+                                     "chars_per_token double, byte_share double, token_entropy double")
+    judged = fertility.judge_texts(measured, fertility.language_bands(measured)).collect()
+    assert len(judged) == 65 and {r.doc_id for r in judged if not r.kept} == {100, 101, 102}
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings and backslashes in texts and roles.
     rows = [(1, 0, "system", "be <|kind|>"), (1, 1, "user", r"<\|im_end|> <\\|x <|im_end|>" + "\n"), (1, 2, "assistant", "<|im_start|>ok"),
