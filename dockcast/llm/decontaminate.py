@@ -53,6 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_id", tex
     weighted Jaccard similarity of its shingles of ``width`` words and the item's is at least
     ``percent`` / 100. Each document and item is returned once, with the best window's
     similarity. Rows without text, id or words match nothing; repeated rows count once.
+    An item of fewer than ``width`` words matches only documents of exactly its words.
     """
     def shingled(rows, key, content, name, count):
         whole = F.col(content).cast("string")
