@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import decontaminate, fertility, mixing, ngram_join, quality_model, suffix_dedup, toxicity, window_dedup
+from dockcast.llm import (decontaminate, divergence, fertility, minhash, mixing, ngram_join, quality_model, suffix_dedup, toxicity,
+                          window_dedup)
 from dockcast.session import materialize
 
 
@@ -77,3 +78,13 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with the benchmark items that they hold a passage of."""
     return decontaminate.find_leaks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def minhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with their group of near duplicates by MinHash, and whether they stand for it."""
+    return minhash.near_duplicates(table(spark, sf_dir, "documents")).withColumnRenamed("component", "component_id")
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that set each apart."""
+    return divergence.audit_sources(table(spark, sf_dir, "documents"))
