@@ -29,6 +29,8 @@ HASHES = BANDS * BAND_ROWS
 #: Bits kept of each minimum, and signature numbers of 64 bits that hold them.
 BITS = 4
 WORDS = HASHES * BITS // 64
+#: Numbers of 64 bits in which every shingle of a set flips one bit.
+FLIPS = 8
 #: Standard deviations by which an estimate may fall short of the similarity asked for.
 MARGIN = 5
 #: Sets of a band that are compared with as many others in one go.
@@ -38,7 +40,7 @@ _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97
 _SHIFTS = mix(_FACTORS)
 
 _SIGNED = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())),
-                     ("signature", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+                     ("signature", pa.list_(pa.int64())), ("flips", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
 def minima(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -56,6 +58,13 @@ def pack_bits(least: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(fields << places, axis=1).T
 
 
+def flipped_bits(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A row of numbers for each set; two sets differ in at least as many shingles as these do in bits."""
+    width = 64 * FLIPS
+    at = np.repeat(np.arange(len(n)) * width, n) + (mix(keys) % np.uint64(width)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=len(n) * width) & 1).view(np.int64).reshape(-1, FLIPS)
+
+
 def _lists(values: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width, dtype=np.int32), values.ravel().view(np.int64))
 
@@ -77,6 +86,7 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 batch.column(0)[row:end], pa.array(n.astype(np.int64)),
                 binary_column(np.frombuffer(digests, np.uint8), 16 * np.arange(len(n) + 1)),
                 _lists(np.ascontiguousarray(bands), BANDS).take(at), _lists(np.ascontiguousarray(pack_bits(least)), WORDS).take(at),
+                _lists(flipped_bits(keys, n), FLIPS),
                 pa.ListArray.from_arrays(cuts.astype(np.int32), keys.view(np.int64))], schema=_SIGNED)
 
 
@@ -92,9 +102,11 @@ def estimate(a: Column, b: Column) -> Column:
 
 
 def _possible(percent: int) -> Column:
-    """Whether the sets a and b can be similar enough by their sizes and signatures."""
+    """Whether the sets a and b can be similar enough by their sizes, signatures and flipped bits."""
     least = percent / 100 - MARGIN * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    differ = sum(F.bit_count(F.get("flips_a", F.lit(i)).bitwiseXOR(F.get("flips_b", F.lit(i)))) for i in range(FLIPS))
+    both = F.col("n_a") + F.col("n_b")
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (100 * (both - differ) >= percent * (both + differ))
             & (estimate(F.col("signature_a"), F.col("signature_b")) >= least))
 
 
@@ -104,7 +116,7 @@ def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    both = pairs.join(_side(sets, "a", "n", "signature"), "a").join(_side(sets, "b", "n", "signature"), "b").where(_possible(percent))
+    both = pairs.join(_side(sets, "a", "n", "signature", "flips"), "a").join(_side(sets, "b", "n", "signature", "flips"), "b").where(_possible(percent))
     both = both.select("a", "b").join(_side(sets, "a", "keys"), "a").join(_side(sets, "b", "keys"), "b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     return both.where((100 + percent) * common >= percent * (F.size("keys_a") + F.size("keys_b"))).select("a", "b")
@@ -126,12 +138,12 @@ def _unsettled(entries: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Possible pairs between components in one band; a crowded band is compared in blocks, each in its own group."""
-    entries = entries.join(sets.select("node", "n", "signature"), "node")
+    entries = entries.join(sets.select("node", "n", "signature", "flips"), "node")
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     own, every = F.pmod(F.hash("node"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
 
     def side(name: str, first: Column, second: Column) -> DataFrame:
-        columns = (F.col(c).alias(f"{c}_{name}") for c in ("n", "signature", "component"))
+        columns = (F.col(c).alias(f"{c}_{name}") for c in ("n", "signature", "flips", "component"))
         return entries.withColumn("i", first).withColumn("j", second).select("band", "i", "j", F.col("node").alias(name), *columns)
 
     return (side("a", own, every).join(side("b", every, own), ["band", "i", "j"])
@@ -155,15 +167,15 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     for id and component. Other columns are ignored.
     """
     signed = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        partial(_sign, width=width), "id bigint, n bigint, set_id binary, bands array<bigint>, signature array<bigint>, keys array<bigint>")
+        partial(_sign, width=width), "id bigint, n bigint, set_id binary, bands array<bigint>, signature array<bigint>, flips array<bigint>, keys array<bigint>")
     signed = materialize(signed.withColumn("node", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.xxhash64("set_id", "n"))).drop("set_id"))
-    sets = signed.where("node is not null").dropDuplicates(["node"])
+    sets = signed.where("node is not null")
     entries = sets.select("node", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("near")).where("near > 1")
-    entries = materialize(entries.join(shared, "band"))
+    shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("near")).where("low != high")
+    entries = materialize(entries.join(shared.select("band", "near"), "band").distinct())
     central = entries.groupBy("node").agg(F.sum("near").alias("weight"))
     entries = materialize(entries.join(central, "node").select("band", "node", "weight"))
-    sets = materialize(sets.join(central.select("node"), "node", "left_semi").select("node", "n", "signature", "keys"))
+    sets = materialize(sets.join(central.select("node"), "node", "left_semi").select("node", "n", "signature", "flips", "keys").dropDuplicates(["node"]))
     links = materialize(_confirmed(_with_leaders(entries, "weight"), sets, percent))
     labels = connected_components(links)
     for step in (lambda e: _with_leaders(e, "node"), lambda e: _across(e, sets, percent)):
