@@ -86,10 +86,10 @@ def loss_text(segments: Column) -> Column:
 
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Digests of the turns and loss texts read back from formatted conversations, to compare corpora."""
-    chats = format_chats(rows)
-    turns = F.array_join(F.transform(read_chats(F.col("formatted")), lambda t: F.concat(
+    chats = format_chats(rows).withColumn("read", read_chats(F.col("formatted")))
+    turns = F.array_join(F.transform("read", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learned = loss_text(F.col("segments"))
-    return chats.select("conv_id", "n_turns", F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+    return chats.select("conv_id", F.size("read").cast("bigint").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
                         F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
                         F.length("formatted").cast("bigint").alias("formatted_chars"), "valid")

@@ -261,7 +261,7 @@ def _shard(table: pa.Table, length: int) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, _RUNS.types)], schema=_RUNS)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     types = (pa.int64(), pa.int64(), pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])), pa.binary())
     for batch in batches:
         rows = []
@@ -274,15 +274,16 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
                 first, end = first[order], np.maximum.accumulate(end[order])
                 new = np.flatnonzero(np.append(True, first[1:] > end[:-1]))
                 spans = list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist()))
-            kept = b"".join(text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(f for f, _ in spans), len(text)]))
-            rows.append((len(text), len(text) - len(kept), [{"first": a, "end": b} for a, b in spans], kept))
+            pieces = [text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(f for f, _ in spans), len(text)])]
+            kept = b"".join(p.decode("utf-8", "ignore").encode() for p in pieces) if whole_characters and spans else b"".join(pieces)
+            rows.append((len(text), len(text) - sum(map(len, pieces)), [{"first": a, "end": b} for a, b in spans], kept))
         made = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
         yield pa.RecordBatch.from_arrays([*made, *batch.columns[3:]], names=["n_bytes", "n_removed", "removed", "kept_bytes",
                                                                             *batch.schema.names[3:]])
 
 
 def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "text", length: int = 100,
-                           keep: tuple[str, ...] = ()) -> DataFrame:
+                           keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Each document without the bytes of strings that start earlier in the corpus.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
@@ -291,7 +292,8 @@ def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "
     kept_bytes, one row for each row of ``docs``. Null and empty texts have no bytes. Rows that
     repeat an id are not earlier than each other at the same place, so repeated rows get equal
     results; rows without an id come last. The id is a bigint. Columns named in ``keep`` follow
-    the id; others are ignored.
+    the id; others are ignored. With ``whole_characters``, kept_bytes leaves out bytes of characters
+    that a cut went through.
     """
     rank = F.coalesce(F.col(id).cast("bigint"), F.lit((1 << 63) - 1))
     own = [F.col(c).alias(f"__own{i}") for i, c in enumerate((id, *keep))]
@@ -313,14 +315,16 @@ def remove_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "
     joined = rows.join(runs.hint("shuffle_hash"), "__key", "left").select(
         "__text", F.col("__runs.first").alias("first"), F.col("__runs.end").alias("end"), *kept)
     types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
-    cut = joined.mapInArrow(partial(_cut, length=length), f"n_bytes bigint, n_removed bigint, "
+    cut = joined.mapInArrow(partial(_cut, length=length, whole_characters=whole_characters), f"n_bytes bigint, n_removed bigint, "
                             f"removed array<struct<first: int, end: int>>, kept_bytes binary, {types}")
     return cut.select(*(F.col(c).alias(name) for c, name in zip(kept, (id, *keep))), "n_bytes", "n_removed", "removed", "kept_bytes")
 
 
 def without_earlier_strings(docs: DataFrame, *, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``docs`` with only the kept part of each text; half characters beside a cut go too."""
-    others = tuple(c for c in docs.columns if c not in (id, text))
-    cut = remove_earlier_strings(docs, id=id, text=text, keep=(text, *others), **settings)
-    whole = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return cut.withColumn(text, F.when(F.col("n_removed") > 0, whole).otherwise(F.col(text))).select(*docs.columns)
+    own = {f"__column{i}": c for i, c in enumerate(docs.columns)}
+    name = {c: own_name for own_name, c in own.items()}
+    cut = remove_earlier_strings(docs.withColumnsRenamed(name), id=name[id], text=name[text], whole_characters=True,
+                                 keep=tuple(c for c in own if c != name[id]), **settings)
+    kept = F.when(F.col("n_removed") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col(name[text]))
+    return cut.select(*((kept if c == text else F.col(own_name)).alias(c) for own_name, c in own.items()))

@@ -37,7 +37,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd base modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if len(_powers.get(base, ())) < max(n, 1):
         steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)

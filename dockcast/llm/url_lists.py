@@ -10,7 +10,7 @@ from dockcast.llm.sides import counted_side
 
 def host_of(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and final dot; null without one."""
-    host = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
+    host = F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#@]*\]|[^/?#:@]+)", 1)
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 

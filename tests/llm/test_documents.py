@@ -32,6 +32,13 @@ def test_toxicity_learns_words_and_drops_documents(spark, tmp_path):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0), label="label")).agg(F.max("score")).first()[0] == 0.5
 
 
+def test_fits_do_not_depend_on_the_order_of_rows(spark, tmp_path):
+    docs, labels = _labelled(spark, tmp_path, "you idiot")
+    dealt = docs.repartition(7, "text")
+    assert toxicity.fit_toxicity(docs, labels, label="label") == toxicity.fit_toxicity(dealt, labels, label="label")
+    assert (quality_model.fit_quality(docs, labels, label="label") == quality_model.fit_quality(dealt, labels, label="label")).all()
+
+
 def test_quality_learns_marks(spark, tmp_path):
     docs, labels = _labelled(spark, tmp_path, "%%% !!")
     weights = quality_model.fit_quality(docs, labels.withColumn("label", 1 - F.col("label")), label="label")
@@ -56,6 +63,18 @@ def test_mix_repeats_whole_documents(spark):
     assert mixed.exceptAll(mixing.mix_sources(docs)).count() == 0
 
 
+def test_sources_of_few_uneven_documents_meet_their_targets(spark):
+    # Made-up sizes: each source has one document as long as a fifth of all its words.
+    rows = [(i, "w " * (i % 7 * 20 + 5 if i % 50 else 1000), f"s{i % 4}", None) for i in range(400)] + [(900, None, "s1", None), (901, "", None, None)]
+    docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("score", "mix_source_size").withColumn("mix_copy", F.lit("x"))
+    planned = mixing.plan_mix(docs)
+    for r in planned.where("mix_target > 0").groupBy("source").agg(F.sum(F.col("mix_size") * F.col("mix_copies")).alias("n"), F.first("mix_target").alias("t")).collect():
+        assert abs(r.n / r.t - 1) < 0.05
+    again = mixing.mix_sources(mixing.mix_sources(docs))  # clashing names are replaced
+    assert again.columns == mixing.mix_sources(docs).columns
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
 def test_text_rules(spark):
     docs = spark.createDataFrame([(1, "a b c d e x a b c d e\n*z*\n\n*z*", "s", None), (2, None, None, None), (3, "é" * 4, "s", None)], DOCS)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -95,4 +114,5 @@ def test_lists_count_as_they_stood(spark):
     captures = spark.createDataFrame([(n, "http://me@WWW.bad.org:80/x", day(n)) for n in (1, 2, 3, 4, 9)] + [
         (20, "http://notbad.org/", day(3)), (21, None, day(3)), (22, "http://bad.org", None)], "page_id int, url string, fetched_at timestamp")
     got = {r.page_id: r.blocked for r in url_lists.judge_captures(captures, entries).collect()}
+    assert spark.range(1).select(url_lists.host_of(F.lit("http://[2001:DB8::1]:80/x"))).first()[0] == "[2001:db8::1]"
     assert got == {1: False, 2: True, 3: True, 4: False, 9: True, 20: False, 21: False, 22: False}
