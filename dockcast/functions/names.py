@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Length of the "00012 - " number prefix the feed puts before every station name.
 FEED_NAME_PREFIX = 8
 _FILE_DATE = r"^(\d{2}-\d{2}-\d{4})\.csv$"
+_FILE_MINUTE = r"^(\d{2}-\d{2}-\d{4}_\d{2}:\d{2})\.csv$"
 _POSITION = r"^\(\s*([^,()]*?)\s*,\s*([^,()]*?)\s*\)$"
 
 
@@ -23,6 +24,19 @@ def file_name(day: Column | str) -> Column:
     return F.concat(F.date_format(col, "dd-MM-yyyy"), F.lit(".csv"))
 
 
+def file_time(name: Column | str) -> Column:
+    """UTC instant in a file name: of ``DD-MM-YYYY_HH:MM.csv`` the minute, of ``DD-MM-YYYY.csv`` midnight, else null."""
+    col = F.col(name) if isinstance(name, str) else name
+    minute = F.try_to_timestamp(F.regexp_extract(col, _FILE_MINUTE, 1), F.lit("dd-MM-yyyy_HH:mm"))
+    return F.coalesce(minute, file_date(col).cast("timestamp"))
+
+
+def minute_file_name(minute: Column | str) -> Column:
+    """``DD-MM-YYYY_HH:MM.csv`` name of a UTC minute."""
+    col = F.col(minute) if isinstance(minute, str) else minute
+    return F.concat(F.date_format(col, "dd-MM-yyyy_HH:mm"), F.lit(".csv"))
+
+
 def cut_feed_prefix(name: Column | str) -> Column:
     """Feed name without its first eight characters, untrimmed; null stays null."""
     col = F.col(name) if isinstance(name, str) else name

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.names import station_label
+from dockcast.session import materialize
 
 OK, UNKNOWN, AMBIGUOUS = "ok", "unknown", "ambiguous"
 INVALID_REQUEST, INVALID_DATE, INVALID_PATTERN, INVALID_HOUR = (
     "invalid_request", "invalid_date", "invalid_pattern", "invalid_hour")
 
+#: Length of the runs of characters by which labels are indexed.
+PIECE = 3
+
 RESOLVED_COLUMNS = ("request_id", "status", "station", "station_name", "capacity", "candidates", "date", "hour")
 
 
@@ -21,6 +25,26 @@ def _valid_pattern(pattern):
     return compiled.isNotNull()
 
 
+def _matches(named: DataFrame, cat: DataFrame) -> DataFrame:
+    """(name, c_station) of the distinct patterns and the stations whose names they match.
+
+    A pattern of letters, digits and spaces stands for itself: it finds its stations through the
+    index. Only real patterns are tried on every name.
+    """
+    names = named.select("name").distinct()
+    plain = F.col("name").rlike(r"^[a-zA-Z0-9 À-ÖØ-Þà-öø-þ]+$")
+    labels = cat.filter("c_name is not null").select(F.col("c_station").alias("station"), _folded(F.col("c_name")).alias("low"))
+    texts = names.filter(plain).select("name", _folded(F.col("name")).alias("text"))
+    direct = texts.join(containing(texts, labels).select("text", "station"), "text").select("name", F.col("station").alias("c_station"))
+    tried = names.filter(~plain).join(cat, F.expr("regexp_like(c_name, concat('(?iu)', name))")).select("name", "c_station")
+    return direct.unionByName(tried)
+
+
+def _folded(text):
+    """Lower case; also of the signs that case-insensitive patterns take for i, k, s and å."""
+    return F.lower(F.translate(text, "\u0130\u0131\u212a\u017f\u212b", "iiks\u00e5"))
+
+
 def resolve(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Validate each request and resolve its station by number or by name pattern.
 
@@ -29,8 +53,8 @@ def resolve(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     name is then ignored); a name -> invalid_pattern, unknown, ambiguous (with the
     candidate numbers) or ok; finally an ok request with an hour outside 0..23 ->
     invalid_hour. Name matching is a case-insensitive (Unicode) regular expression
-    search in the stored station name; null names never match. The name search is a
-    theta join against the catalogue, which has one row per station.
+    search in the stored station name; null names never match. Equal names are
+    matched once.
     """
     day = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("date"), "yyyy-MM-dd"))
     req = requests.withColumn("day", day)
@@ -55,7 +79,7 @@ def resolve(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("r_name"), F.lit(None).cast("int").alias("r_capacity"),
         F.lit(None).cast("array<bigint>").alias("candidates"))
     good = named.filter(F.col("valid_pattern")).select("request_id", "name")
-    hits = good.join(cat, F.expr("regexp_like(c_name, concat('(?iu)', name))"), "inner")
+    hits = good.join(_matches(good, cat), "name").join(cat, "c_station")
     per_request = hits.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list("c_station")).alias("cands"),
@@ -84,8 +108,39 @@ def resolve(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.col("day").alias("date"), "hour")
 
 
+def _pieces(text):
+    """All distinct runs of ``PIECE`` characters of a text."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text) - PIECE + 1, F.lit(1)))
+    return F.array_distinct(F.transform(places, lambda i: F.substr(text, i, F.lit(PIECE))))
+
+
+def containing(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of a distinct ``text`` and a row of ``labels`` whose ``low`` label contains it.
+
+    Labels are indexed by their short runs of characters. A text looks up only the one of its runs
+    that the fewest labels have, and is compared with those labels. Texts shorter than a run match
+    the beginnings of runs, so they are looked up among the distinct runs, not among the labels.
+    """
+    index = materialize(labels.select("station", F.explode(_pieces(F.col("low"))).alias("piece")))
+    runs = materialize(index.groupBy("piece").agg(F.count("*").alias("size")))
+    texts = texts.select("text").distinct()
+    long = texts.filter(F.length("text") >= PIECE).select("text", F.explode(_pieces(F.col("text"))).alias("piece"))
+    long = (long.join(runs, "piece", "left").groupBy("text")
+            .agg(F.min(F.struct(F.coalesce("size", F.lit(0)).alias("size"), "piece")).alias("rarest")).select("text", "rarest.piece"))
+    # Every part of a label that is shorter than a run lies in a run, or in a label that is itself shorter.
+    parts = runs.select("piece", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.lit(PIECE - 1)), lambda n: F.transform(F.sequence(F.lit(1), F.lit(PIECE)), lambda i: F.substr(F.col("piece"), i, n))))).alias("text"))
+    short = texts.filter(F.length("text").between(1, PIECE - 1)).join(parts.distinct(), "text").select("text", "piece")
+    found = long.unionByName(short).join(index, "piece").select("text", "station").distinct()
+    every = texts.filter("text = ''").crossJoin(labels.select("station"))  # one text that all labels contain
+    return (found.unionByName(every).join(labels, "station").filter(F.col("low").contains(F.col("text"))))
+
+
 def search(terms: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """(term_id, station, label) where the lower-cased term is a substring of the lower-cased label."""
-    labels = catalogue.select("station", station_label("station_name", "station").alias("label"))
-    cond = F.lower(F.col("label")).contains(F.lower(F.col("term")))
-    return terms.join(labels, cond, "inner").select("term_id", "station", "label")
+    """(term_id, station, label) where the lower-cased term is a substring of the lower-cased label.
+
+    Equal terms are looked up once.
+    """
+    labels = catalogue.select("station", station_label("station_name", "station").alias("label")).withColumn("low", F.lower("label"))
+    wanted = terms.select("term_id", F.lower("term").alias("text"))
+    return wanted.join(containing(wanted, labels).select("text", "station", "label"), "text").select("term_id", "station", "label")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.names import file_date, parse_position
+from dockcast.session import materialize
 
 #: Station codes are counted within blocks of 2 ** CODE_BLOCK_BITS neighbouring numbers.
 CODE_BLOCK_BITS = 10
@@ -89,7 +90,17 @@ def catalogue(dataset: DataFrame, codes: DataFrame, geo: DataFrame) -> DataFrame
 
 
 def listing(cat: DataFrame, locale: str = "fr") -> DataFrame:
-    """The catalogue in locale alphabetical order of name, ties by station, nulls last."""
+    """The catalogue in locale alphabetical order of name, ties by station, nulls last.
+
+    The catalogue is dealt into ranges of names. A station's position is its place in its range
+    plus the sizes of the ranges before it, so no task sorts the whole list.
+    """
     order = [F.collate(F.col("station_name"), locale).asc_nulls_last(), F.col("station")]
-    return cat.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                      *cat.columns)
+    dealt = materialize(cat.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("__range").agg(F.count("*").alias("size")).select(
+        "__range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    # One row per range: broadcasting the starts is always safe.
+    return dealt.withColumn("place", place).join(F.broadcast(starts), "__range").select(
+        (F.col("start") + F.col("place")).cast("int").alias("position"), *cat.columns)

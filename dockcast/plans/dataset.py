@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from dockcast import settings
 from dockcast.operators import stations
 from dockcast.plans.archive import Archive
 from dockcast.plans.sqlparts import ARCHIVE, ARCHIVE_CATALOGUE
+from dockcast.session import work_path
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +23,11 @@ def _archive(spark, data_dir, **kw) -> Archive:
 
 def build_training_dataset(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS,
                            zone: str = settings.ZONE) -> DataFrame:
-    """Every reading of well-covered stations with local calendar features and names."""
-    return _archive(spark, data_dir, min_days=min_days, zone=zone).dataset
+    """Every reading of well-covered stations with local calendar features and names.
+
+    Nothing is written; ``write_training_dataset`` stores the rows as an ordered table.
+    """
+    return _archive(spark, data_dir, min_days=min_days, zone=zone).dataset_plan
 
 
 def station_codes(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
@@ -31,9 +36,15 @@ def station_codes(spark: SparkSession, data_dir: str, min_days: int = settings.M
 
 
 def build_geographic_reference(spark: SparkSession, data_dir: str,
-                               min_days: int = settings.MIN_DAYS) -> DataFrame:
-    """Names and positions, from the newest snapshot, of the stations in the dataset."""
-    return _archive(spark, data_dir, min_days=min_days).geo
+                               min_days: int = settings.MIN_DAYS, path: str | None = None) -> DataFrame:
+    """Names and positions, from the newest snapshot, of the stations in the dataset.
+
+    They are written in order of station to ``path``, a new table in the shared work folder unless
+    one is given.
+    """
+    geo, path = _archive(spark, data_dir, min_days=min_days).geo, path or work_path(spark, "tables", uuid.uuid4().hex)
+    write_ordered_table(geo, path, ["station"])
+    return spark.read.schema(geo.schema).parquet(path)
 
 
 def build_station_catalogue(spark: SparkSession, data_dir: str,
@@ -145,7 +156,7 @@ def write_training_dataset(dataset: DataFrame, path: str, csv_path: str | None =
     Returns and logs the build summary: rows, stations kept, first and last date,
     and, given the raw readings, the files read and the stations seen.
     """
-    ordered = dataset.repartitionByRange("date").sortWithinPartitions("date", "hour", "station")
+    ordered = dataset.repartitionByRange("date", "hour", "station").sortWithinPartitions("date", "hour", "station")
     ordered.write.mode("overwrite").parquet(path)
     stored = dataset.sparkSession.read.parquet(path)
     if csv_path:

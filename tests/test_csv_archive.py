@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
+from dockcast.functions.names import file_time
+from dockcast.operators.stations import snapshot_history
+from dockcast.plans import feed
 from dockcast.sources import csv_archive, tables
 
 
@@ -33,3 +37,53 @@ def test_station_files_keep_leading_spaces_and_commas(spark, small_dir, scratch)
     _write_flat(snaps, folder, "snapshot_file")
     back = csv_archive.read_station_files(spark, folder)
     assert back.exceptAll(snaps).count() == 0 and snaps.exceptAll(back).count() == 0
+
+
+def test_written_files_have_their_names_and_exact_rows(spark, scratch):
+    """Nulls, empty texts, accents, commas, quotes, line breaks and leading spaces come back as they were."""
+    rows = [(2, ' É"cole, "A"', None, "(0.1, 49.4)", 5, "OPEN", "02-08-2024.csv"), (1, "", "1, rue\nB", None, None, None, "02-08-2024.csv"),
+            (None, None, 'back\\slash "', "", 7, "CLOSED", "31-07-2024.csv"), (1, "", "1, rue\nB", None, None, None, "02-08-2024.csv")]
+    made = spark.createDataFrame(rows, tables.schemas.STATION_SNAPSHOTS)
+    folder = os.path.join(scratch, "lists")
+    csv_archive.write_station_files(made, folder)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["02-08-2024.csv", "31-07-2024.csv"]
+    back = csv_archive.read_station_files(spark, folder)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    csv_archive.write_station_files(made.filter("station_numbers is null"), folder)  # writing one file again leaves the other
+    assert csv_archive.read_station_files(spark, folder).count() == 4
+
+
+def test_polls_are_named_to_the_minute(spark, small_dir, scratch):
+    made = feed.ingest_feed_pages(spark, small_dir, os.path.join(scratch, "ingest"))
+    csv_archive.write_poll_files(made, os.path.join(scratch, "polls"))
+    back = csv_archive.read_poll_files(spark, os.path.join(scratch, "polls"))
+    typed = back.select("feed_id", file_time("source_file").alias("poll_minute"), "number", "bike_stands", "available_bike_stands",
+                        "available_bikes", F.to_timestamp("last_update").alias("last_update"))
+    assert made.count() > 0 and typed.exceptAll(made).count() == 0 and made.exceptAll(typed).count() == 0
+    names = [n for _, _, names in os.walk(os.path.join(scratch, "polls")) for n in names if n.endswith(".csv")]
+    assert names and all(re.fullmatch(r"\d\d-10-2025_\d\d:\d\d\.csv", n) for n in names)
+
+
+def test_export_lists_every_file_it_wrote(spark, small_dir, scratch):
+    listed = feed.export_flat_files(spark, small_dir, scratch).collect()
+    history = {r[0]: tuple(r[1:]) for r in feed.upsert_daily_history(spark, small_dir).groupBy("reading_date").agg(
+        F.count("*"), F.count_distinct("number")).collect()}
+    daily = {r.file_time.date(): (r.rows, r.stations) for r in listed if r.kind == "daily"}
+    assert daily == history
+    on_disk = sum(n.endswith(".csv") and not n.startswith(".") for _, _, names in os.walk(scratch) for n in names)
+    assert len(listed) == on_disk and {r.kind for r in listed} == {"poll", "daily", "stations"}
+
+
+def test_captured_lists_are_written_with_their_positions(spark, small_dir, scratch):
+    snaps = feed.capture_station_snapshots(spark, small_dir)
+    feed.write_station_lists(snaps, os.path.join(scratch, "captured"))
+    back = snapshot_history(csv_archive.read_station_files(spark, os.path.join(scratch, "captured")))
+    assert snaps.count() > 0 and back.exceptAll(snaps.select(*back.columns)).count() == 0 and back.count() == snaps.count()
+
+
+def test_ingest_keeps_polls_by_date_and_broken_pages_aside(spark, small_dir, scratch):
+    feed.ingest_feed_pages(spark, small_dir, scratch)
+    assert any(n.startswith("poll_date=2025-10-") for n in os.listdir(os.path.join(scratch, "snapshots")))
+    broken = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    pages = tables.feed_pages(spark, small_dir)
+    assert broken.count() == pages.filter(F.get_json_object("body", "$.results").isNull()).count()
