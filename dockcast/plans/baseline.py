@@ -11,6 +11,7 @@ from dockcast.operators import forecast, metrics, requests, stations
 from dockcast.operators.stats import exact_quantiles
 from dockcast.plans.archive import Archive
 from dockcast.plans.sqlparts import ARCHIVE_CATALOGUE, ARCHIVE_PROFILE, CATALOGUE, PROFILE
+from dockcast.session import materialize
 
 SHORTAGE_P = {"available_bikes_shortage": "pred__available_bikes_shortage",
               "available_bike_stands_shortage": "pred__available_bike_stands_shortage"}
@@ -245,6 +246,49 @@ def station_listing(spark: SparkSession, data_dir: str, min_days: int = settings
     return stations.listing(Archive(spark, data_dir, min_days=min_days).catalogue)
 
 
+def recalibrate(rows: DataFrame, days: int = settings.TEST_DAYS) -> DataFrame:
+    """Risk cuts for each window of ``days`` through the history, fresh ones against those one window old.
+
+    ``rows`` have station, date, day_of_week, hour and the shortage labels. The readings are added up
+    once, by window and by station, weekday and hour. All that a window learns from, the sums of older
+    windows, comes from there.
+    """
+    newest = rows.agg(F.max("date").alias("newest"))
+    labels = F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).cast("bigint").alias("y")) for t in settings.SHORTAGE_TARGETS))
+    # One row: broadcasting it is always safe.
+    window = F.floor(F.datediff("newest", "date") / days).cast("int")
+    cell = ["target", "station", "day_of_week", "hour"]
+    sums = [F.sum("y").alias("y"), F.sum("n").alias("n")]
+    cells = materialize(rows.crossJoin(F.broadcast(newest)).select("station", "day_of_week", "hour", "newest", window.alias("window"), F.explode(labels).alias("e"))
+                        .filter("e.y is not null").groupBy("newest", "window", "e.target", "station", "day_of_week", "hour")
+                        .agg(F.sum("e.y").alias("y"), F.count("*").alias("n")))
+    learned = materialize(cells.filter("window > 0").withColumn("window", F.explode(F.sequence(F.lit(0), F.col("window") - 1)))
+                          .groupBy("window", *cell).agg(*sums).withColumn("p", F.col("y") / F.col("n")))
+    cuts = exact_quantiles(learned, ["window", "target"], "p", CUT_NAMES, weight="n").drop("rows")
+    cuts = materialize(cuts)
+    policies = cuts.withColumn("policy", F.lit("fresh")).unionByName(
+        cuts.withColumns({"window": F.col("window") - 1, "policy": F.lit("stale")}).filter("window >= 0"))
+
+    def level(name: str, *keys: str) -> DataFrame:
+        return learned.groupBy("window", *keys).agg(*sums).select("window", *keys, (F.col("y") / F.col("n")).alias(name))
+
+    scored = (cells.join(learned.select("window", *cell, "p"), ["window", *cell], "left")
+              .join(level("station_p", "target", "station"), ["window", "target", "station"], "left")
+              .join(F.broadcast(level("all_p", "target")), ["window", "target"])
+              .withColumn("p", F.coalesce("p", "station_p", "all_p")))
+    # The cuts have two rows for each window and target: broadcasting them is always safe.
+    state = risk_state(F.col("p"), F.col("uncertain_threshold"), F.col("high_risk_threshold"), closed="right")
+    return (scored.join(F.broadcast(policies), ["window", "target"]).withColumn("state", state)
+            .withColumn("window_start", F.date_sub("newest", (F.col("window") + 1) * days - 1))
+            .groupBy("window_start", "target", "policy", "state", *CUT_NAMES).agg(*sums)
+            .select("window_start", "target", "policy", "state", *CUT_NAMES, (F.col("y") / F.col("n")).alias("rate"), F.col("n").alias("rows")))
+
+
+def recalibrate_risk_cuts(spark: SparkSession, data_dir: str, days: int = settings.TEST_DAYS, min_days: int = settings.MIN_DAYS) -> DataFrame:
+    """Observed shortage rate per risk state and window, with cuts taken afresh and with those of the window before."""
+    return recalibrate(Archive(spark, data_dir, min_days=min_days).labelled, days)
+
+
 # Reference SQL (DuckDB, views named after the input tables) for the jobs above.
 SEASONAL_PROFILE_SQL = ARCHIVE_PROFILE + """,
 t AS (
