@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockcast.session import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
-#: Cells measure 360 / 2 ** n degrees: about 1200 m first, then four times as much each time.
+#: Cells measure 360 / 2 ** n degrees: about 1200 m first, then 16 times as much each time.
 FINEST, COARSEST = 15, 3
 
 
@@ -33,7 +33,7 @@ def nearest(asked: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
     places = places.filter("lon is not null and lat is not null").select(
         *keys, F.col("station").alias("alternative"), F.col("lon").alias("p_lon"), F.col("lat").alias("p_lat"))
     found = None
-    for level in range(FINEST, COARSEST - 3, -2):
+    for level in range(FINEST, COARSEST - 5, -4):
         size, cells = 360 / 2 ** level, 2 ** level
         whole = level < COARSEST  # the last step looks everywhere
         cell = lambda c: F.floor(F.col(c) / size).cast("bigint")

@@ -11,6 +11,7 @@ from dockcast.operators.nearest import nearest
 from dockcast.operators.series import running_total, with_neighbours
 from dockcast.plans import baseline
 from dockcast.plans.archive import Archive
+from dockcast.session import materialize
 
 #: Readings further apart than this don't belong to one spell.
 MAX_GAP_HOURS = 24
@@ -85,7 +86,7 @@ def safe_alternatives(forecast: DataFrame, positions: DataFrame) -> DataFrame:
     states = F.array(*(F.struct(F.lit(t).alias("target"), F.col(c).alias("state"))
                        for t, c in (("bikes", "bike_shortage_state"), ("docks", "dock_shortage_state"))))
     rows = forecast.select("station", "hour", F.explode(states).alias("s")).select("station", "hour", "s.target", "s.state")
-    rows = rows.join(positions.select("station", "lon", "lat"), "station", "left")
+    rows = materialize(rows.join(positions.select("station", "lon", "lat"), "station", "left"))
     risky, keys = rows.filter("state = 'high_risk'"), ["hour", "target"]
     found = nearest(risky.drop("state"), rows.filter("state = 'safe'").drop("state"), keys)
     return risky.select("station", *keys).join(found, [*keys, "station"], "left").select("station", *keys, "alternative", "distance_m")
