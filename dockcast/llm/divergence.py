@@ -79,14 +79,16 @@ class SourceAudit:
     def __init__(self, docs: DataFrame, *, text: str = "text", lang: str = "lang", source: str = "source", min_docs: int = 3):
         read = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")), F.coalesce(F.col(source).cast("string"), F.lit("")),
                            F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"))
-        counts = materialize(read.mapInArrow(_count, "lang string, source string, term binary, n bigint, docs bigint")
-                             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-        kept = (counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                .where(F.col("docs") >= min_docs).drop("docs"))
-        kept = materialize(counts.drop("docs").join(kept, ["lang", "term"]))
+        counts = (read.mapInArrow(_count, "lang string, source string, term binary, n bigint, docs bigint")
+                  .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+        in_lang = Window.partitionBy("term", "lang")
+        counts = materialize(counts.select("lang", "source", "term", "n", F.sum("n").over(in_lang).alias("lang_n"), F.sum("docs").over(in_lang).alias("docs"),
+                                           (F.min("source").over(in_lang) == F.col("source")).alias("once"))
+                             .where((F.col("docs") >= min_docs) | F.col("term").isNull()).drop("docs"))
+        kept = counts.where("term is not null")
         sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-        langs = (kept.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang")
-                 .agg(F.count("*").alias("terms"), F.sum("n").alias("lang_size")))
+        langs = kept.where("once").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_size"))
+        kept = kept.drop("once")
         groups = (counts.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
                   .na.fill(0, ["size", "terms", "lang_size"]))
         #: (lang, source, size, terms, lang_size): each source with its words, and its language's terms and words.
