@@ -40,7 +40,8 @@ _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97
 _SHIFTS = mix(_FACTORS)
 
 _SIGNED = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())),
-                     ("signature", pa.list_(pa.int64())), ("flips", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+                     ("signature", pa.list_(pa.int64())), ("flips", pa.list_(pa.int64()))])
+_SETS = pa.schema([("n", pa.int64()), ("set_id", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
 
 def minima(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -69,8 +70,12 @@ def _lists(values: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width, dtype=np.int32), values.ravel().view(np.int64))
 
 
+def _set_ids(digests: bytes) -> pa.Array:
+    return binary_column(np.frombuffer(digests, np.uint8), np.arange(0, len(digests) + 1, 16))
+
+
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Bands, packed signature and shingles of every text with a word; others get nulls there."""
+    """Bands and packed signature of every text with a word; others get nulls there."""
     for batch in batches:
         for row, end, data, offsets in text_blocks(batch.column(1)):
             keys, n, digests = shingle_sets(data, offsets, width)
@@ -83,11 +88,19 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             place[full] = np.arange(len(full))
             at = pa.array(place, mask=place < 0)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0)[row:end], pa.array(n.astype(np.int64)),
-                binary_column(np.frombuffer(digests, np.uint8), 16 * np.arange(len(n) + 1)),
+                batch.column(0)[row:end], pa.array(n.astype(np.int64)), _set_ids(digests),
                 _lists(np.ascontiguousarray(bands), BANDS).take(at), _lists(np.ascontiguousarray(pack_bits(least)), WORDS).take(at),
-                _lists(flipped_bits(keys, n), FLIPS),
-                pa.ListArray.from_arrays(cuts.astype(np.int32), keys.view(np.int64))], schema=_SIGNED)
+                _lists(flipped_bits(keys, n), FLIPS)], schema=_SIGNED)
+
+
+def _list_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of every text."""
+    for batch in batches:
+        for _, _, data, offsets in text_blocks(batch.column(1)):
+            keys, n, digests = shingle_sets(data, offsets, width)
+            cuts = np.append(0, np.cumsum(n)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(n.astype(np.int64)), _set_ids(digests),
+                                              pa.ListArray.from_arrays(cuts, keys.view(np.int64))], schema=_SETS)
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -114,10 +127,10 @@ def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
     return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     both = pairs.join(_side(sets, "a", "n", "signature", "flips"), "a").join(_side(sets, "b", "n", "signature", "flips"), "b").where(_possible(percent))
-    both = both.select("a", "b").join(_side(sets, "a", "keys"), "a").join(_side(sets, "b", "keys"), "b")
+    both = both.select("a", "b").join(_side(full, "a", "keys"), "a").join(_side(full, "b", "keys"), "b")
     common = F.size(F.array_intersect("keys_a", "keys_b"))
     return both.where((100 + percent) * common >= percent * (F.size("keys_a") + F.size("keys_b"))).select("a", "b")
 
@@ -159,28 +172,33 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     ``percent`` / 100. Returns the id (bigint), n_shingles, component (the smallest id reached over
     links) and kept (true for that document), one row for each row of ``docs``.
 
-    Equal sets count as one, and sets meet the leaders of their bands first. Only sets of bands that
+    Shingles are listed only for sets that share a band with another one, in a second reading of their
+    texts; all others travel as signatures. Equal sets count as one, and sets meet the leaders of their bands first. Only sets of bands that
     still hold several components are compared with each other, so large groups of copies make one
     link a copy. Texts that are null, empty or without words are empty sets and link with nothing.
     Texts are read whole, however long. Rows that repeat an id are separate documents of one group if
     their texts are alike; rows without an id are kept and return null
     for id and component. Other columns are ignored.
     """
-    signed = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        partial(_sign, width=width), "id bigint, n bigint, set_id binary, bands array<bigint>, signature array<bigint>, flips array<bigint>, keys array<bigint>")
-    signed = materialize(signed.withColumn("node", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.xxhash64("set_id", "n"))).drop("set_id"))
+    texts, node = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")), F.xxhash64("set_id", "n")
+    signed = texts.mapInArrow(partial(_sign, width=width),
+                              "id bigint, n bigint, set_id binary, bands array<bigint>, signature array<bigint>, flips array<bigint>")
+    signed = materialize(signed.withColumn("node", F.when((F.col("n") > 0) & F.col("id").isNotNull(), node)).drop("set_id"))
     sets = signed.where("node is not null")
     entries = sets.select("node", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("near")).where("low != high")
     entries = materialize(entries.join(shared.select("band", "near"), "band").distinct())
     central = entries.groupBy("node").agg(F.sum("near").alias("weight"))
     entries = materialize(entries.join(central, "node").select("band", "node", "weight"))
-    sets = materialize(sets.join(central.select("node"), "node", "left_semi").select("node", "n", "signature", "flips", "keys").dropDuplicates(["node"]))
-    links = materialize(_confirmed(_with_leaders(entries, "weight"), sets, percent))
+    sets = materialize(sets.join(central.select("node"), "node", "left_semi").select("id", "node", "n", "signature", "flips").dropDuplicates(["node"]))
+    full = (texts.join(counted_side(sets.select("id").distinct()), "id", "left_semi")
+            .mapInArrow(partial(_list_sets, width=width), "n bigint, set_id binary, keys array<bigint>").select(node.alias("node"), "keys"))
+    full = materialize(full.join(sets.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    links = materialize(_confirmed(_with_leaders(entries, "weight"), sets, full, percent))
     labels = connected_components(links)
     for step in (lambda e: _with_leaders(e, "node"), lambda e: _across(e, sets, percent)):
         entries = materialize(_unsettled(entries.select("band", "node"), labels))
-        links = materialize(links.union(_confirmed(step(entries), sets, percent)))
+        links = materialize(links.union(_confirmed(step(entries), sets, full, percent)))
         labels = connected_components(links)
     members = signed.select("id", "n", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
