@@ -1,7 +1,7 @@
 """Remove byte strings that stand earlier in a corpus, found with suffix arrays.
 
-A repeated string of ``length`` bytes has the same rarest short piece (its anchor) wherever
-it stands. Anchors are counted over the corpus, and only stretches of text whose anchor
+A repeated string of ``length`` bytes has the same short piece with the least hash (its anchor)
+wherever it stands. Anchors are counted over the corpus, and only stretches of text whose anchor
 occurs again go on, grouped into shards by anchor. Each shard builds suffix arrays, reads the
 common prefixes of neighbours, and looks up the strings of one array in the earlier ones by
 binary search. Equal stretches travel once a task, so large groups of copies stay small.
@@ -151,7 +151,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     order = np.argsort(heads)
     places = np.arange(len(text))
     rank = np.full(len(text) + depth * 2, -1)
-    new = np.append(True, heads[order][1:] != heads[order][:-1])
+    heads = heads[order]
+    new = np.append(True, heads[1:] != heads[:-1])
+    del heads  # arrays of this size decide how much memory a task takes
     rank[order] = np.maximum.accumulate(np.where(new, places, 0))
     seen, open_ = 8, places
     while seen < depth:
@@ -160,10 +162,14 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         if not len(open_):
             break
         own = order[open_]
-        pairs = rank[own].astype(np.uint64) << np.uint64(32) | (rank[own + seen] + 1).astype(np.uint64)
+        pairs = rank[own]
+        pairs <<= 32
+        pairs += rank[own + seen]
         by = np.argsort(pairs)
-        order[open_], pairs = own[by], pairs[by]
+        order[open_] = own[by]
+        pairs = pairs[by]
         new = np.append(True, pairs[1:] != pairs[:-1])
+        del own, pairs, by
         rank[order[open_]] = np.maximum.accumulate(np.where(new, open_, 0))
         seen *= 2
     return order
@@ -190,9 +196,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         shared[todo] += same
         step += 8
         todo = todo[(same == 8) & (np.maximum(todo, before[todo]) + step < n)]
-    lead = np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
-    shared = np.minimum(shared, n - np.maximum(np.arange(n), before))
-    return np.maximum(shared[lead] - (np.arange(n) - lead), 0)[order]
+    del heads
+    places = np.arange(n)
+    np.minimum(shared, n - np.maximum(places, before), out=shared)
+    del before
+    lead = np.maximum.accumulate(np.where(follows, 0, places))
+    shared = shared[lead]
+    shared += lead
+    shared -= places
+    return np.maximum(shared, 0, out=shared)[order]
 
 
 def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -245,15 +257,16 @@ def _shard(table: pa.Table, length: int) -> pa.Table:
             valid = inner < sizes[part][owner]
             first, leaders = repeated_starts(joined, valid, length)
             when = starts[part][owner] + inner
+            del inner
             gone = valid & ((ranks[part][owner] != ranks[part][owner[first]]) | (when != when[first]))
-            names = rolling(byte_codes(joined), length)
-            if len(known):
-                found = np.zeros(len(joined), bool)
-                look = names[leaders]
-                found[leaders] = known[np.minimum(np.searchsorted(known, look), len(known) - 1)] == look
-                gone |= valid & found[first]
-            if b < len(own):
-                known = np.union1d(known, names[leaders])
+            if len(known) or b < len(own):
+                names = rolling(byte_codes(joined), length)[leaders]
+                if len(known):
+                    found = np.zeros(len(joined), bool)
+                    found[leaders] = known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
+                    gone |= valid & found[first]
+                if b < len(own):
+                    known = np.union1d(known, names)
             edge = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
             up, down = np.flatnonzero(edge > 0), np.flatnonzero(edge < 0)
             out.append((keys[part][owner[up]], when[up], when[up] + down - up))

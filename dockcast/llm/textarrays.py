@@ -36,12 +36,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """The first n powers of an odd base modulo 2**64."""
-    if len(_powers.get(base, ())) < max(n, 1):
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+    """The first n powers of an odd base modulo 2**64; those for a block are kept, longer ones made anew."""
+    powers = _powers.get(base, ())
+    if not len(powers) or len(powers) < n:
+        powers = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        if n <= BLOCK_BYTES + 1:
+            _powers[base] = powers
+    return powers[:n]
 
 
 def text_blocks(column: pa.Array, size: int = BLOCK_BYTES):
