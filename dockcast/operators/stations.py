@@ -33,6 +33,32 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_COLUMNS))
 
 
+def validity_periods(history: DataFrame) -> DataFrame:
+    """Each station's periods of successive snapshots that give it the same values.
+
+    ``history`` has the columns of ``snapshot_history``; rows without a date are left out. Of several
+    rows of a station in one snapshot the smallest counts, nulls last. A period ends with the first
+    snapshot that has other values or lacks the station; that snapshot's date is ``valid_to``, null if there
+    is none. So the periods around a date give exactly the snapshot of that date.
+    """
+    values = SNAPSHOT_COLUMNS[2:]
+    dated = history.filter(F.col("snapshot_date").isNotNull())
+    by_date = Window.orderBy("snapshot_date")  # one row per snapshot
+    snapshots = dated.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(by_date).alias("place"), F.lead("snapshot_date").over(by_date).alias("next_date"))
+    smallest = F.min(F.struct(*(x for c in values for x in (F.isnull(c).alias(f"no_{c}"), F.col(c))))).alias("row")
+    # One row per snapshot: broadcasting them is always safe.
+    listed = dated.groupBy("station_numbers", "snapshot_date").agg(smallest).join(F.broadcast(snapshots), "snapshot_date")
+    by_place = Window.partitionBy("station_numbers").orderBy("place")
+    goes_on = (F.lag("place").over(by_place) == F.col("place") - 1) & F.lag("row").over(by_place).eqNullSafe(F.col("row"))
+    numbered = (listed.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+                .withColumn("period", F.sum("starts").over(by_place)))
+    return (numbered.groupBy("station_numbers", "period")
+            .agg(F.min("snapshot_date").alias("valid_from"), F.max_by("next_date", "place").alias("valid_to"),
+                 F.count("*").cast("int").alias("lists"), F.first("row").alias("row"))
+            .select("station_numbers", "valid_from", "valid_to", "lists", *(f"row.{c}" for c in values)))
+
+
 def newest_names(latest: DataFrame) -> DataFrame:
     """One name per station of the newest snapshot (the smaller in code-point order)."""
     return latest.groupBy(F.col("station_numbers").alias("station")).agg(

@@ -117,6 +117,11 @@ def station_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.snapshot_history(Archive(spark, data_dir).snapshots)
 
 
+def station_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period in which a station's name, address, position, capacity and status stayed the same."""
+    return stations.validity_periods(stations.snapshot_history(Archive(spark, data_dir).snapshots))
+
+
 def latest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole snapshot with the greatest parsed file date."""
     return Archive(spark, data_dir).latest
@@ -248,6 +253,20 @@ FROM readings GROUP BY source_file"""
 STATION_SNAPSHOT_HISTORY_SQL = with_ctes(SNAPSHOTS) + """
 SELECT * FROM snapshots_dated"""
 
+STATION_VALIDITY_PERIODS_SQL = with_ctes(SNAPSHOTS) + """,
+dates AS (SELECT DISTINCT snapshot_date FROM snapshots_dated WHERE snapshot_date IS NOT NULL),
+lists AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS place,
+                 lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date FROM dates),
+picked AS (SELECT s.*, l.place, l.next_date FROM snapshots_dated s JOIN lists l USING (snapshot_date)
+           QUALIFY row_number() OVER (PARTITION BY station_numbers, snapshot_date ORDER BY station_names NULLS LAST,
+             station_addresses NULLS LAST, lon NULLS LAST, lat NULLS LAST, station_capacities NULLS LAST, status NULLS LAST) = 1),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY station_numbers, station_names, station_addresses, lon, lat,
+                                                           station_capacities, status ORDER BY place) AS run FROM picked)
+SELECT station_numbers, min(snapshot_date) AS valid_from,
+       CASE WHEN bool_or(next_date IS NULL) THEN NULL ELSE max(next_date) END AS valid_to, CAST(count(*) AS INTEGER) AS lists,
+       station_names, station_addresses, lon, lat, station_capacities, status
+FROM runs GROUP BY station_numbers, station_names, station_addresses, lon, lat, station_capacities, status, run"""
+
 LATEST_STATION_SNAPSHOT_SQL = with_ctes(SNAPSHOTS) + """
 SELECT * FROM latest"""
 

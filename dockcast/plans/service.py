@@ -11,12 +11,20 @@ from dockcast.operators.nearest import nearest
 from dockcast.operators.series import running_total, with_neighbours
 from dockcast.plans import baseline
 from dockcast.plans.archive import Archive
+from dockcast.plans.sqlparts import READINGS, with_ctes
 from dockcast.session import materialize
 
 #: Readings further apart than this don't belong to one spell.
 MAX_GAP_HOURS = 24
 
 
+def smallest_counts(readings: DataFrame) -> DataFrame:
+    """(number, target, at, value): the smallest count of each target at each instant of a station."""
+    counts = F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in settings.COUNT_TARGETS))
+    return (readings.select(F.col("number"), F.col("last_update").alias("at"), F.explode(counts).alias("c")).filter("c.value is not null")
+            .groupBy("number", "c.target", "at").agg(F.min("c.value").alias("value")))
+
+
 def find_episodes(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, threshold: int = settings.SHORTAGE_THRESHOLD) -> DataFrame:
     """Spells of successive short instants: (number, target, started_at, last_short_at, ended_at, instants).
 
@@ -24,11 +32,8 @@ def find_episodes(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, thres
     there; nulls are no values. ``ended_at`` is the next instant if it isn't short and follows within
     the gap, else null. A station without a number is a station like others.
     """
-    counts = F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in settings.COUNT_TARGETS))
-    instants = (readings.select(F.col("number"), F.col("last_update").alias("at"), F.explode(counts).alias("c")).filter("c.value is not null")
-                .groupBy("number", "c.target", "at").agg(F.min("c.value").alias("value")))
     keys, near = ["number", "target"], F.lit(max_gap_hours * 3600)
-    rows = with_neighbours(instants, keys).filter(F.col("value") <= threshold)
+    rows = with_neighbours(smallest_counts(readings), keys).filter(F.col("value") <= threshold)
     apart = lambda a, b: F.unix_timestamp(b) - F.unix_timestamp(a)
     goes_on = (F.col("before.value") <= threshold) & (apart("before.at", "at") <= near)
     rows = running_total(rows.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int")), keys, "starts", "spell")
@@ -43,6 +48,47 @@ def shortage_episodes(spark: SparkSession, data_dir: str, max_gap_hours: int = M
     return find_episodes(Archive(spark, data_dir).parsed, max_gap_hours)
 
 
+def time_short(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, threshold: int = settings.SHORTAGE_THRESHOLD,
+               zone: str = settings.ZONE) -> DataFrame:
+    """Real hours observed and short per station, target and local month, and the share that was short.
+
+    A count holds until the station's next one, if that follows within the gap, else for no time. Time
+    that runs across the local start of a month is divided there.
+    """
+    month = lambda instant: F.trunc(local_wall_clock(instant, zone).cast("date"), "month")
+    start = lambda day: F.unix_micros(F.to_utc_timestamp(day.cast("timestamp"), zone))
+    held = with_neighbours(smallest_counts(readings), ["number", "target"]).select(
+        "number", "target", (F.col("value") <= threshold).alias("short"), F.col("at"), F.col("after.at").alias("end"))
+    held = held.filter(F.unix_micros("end") - F.unix_micros("at") <= max_gap_hours * 3_600_000_000)
+    parts = held.withColumn("month", F.explode(F.sequence(month("at"), month("end"), F.expr("interval 1 month"))))
+    length = (F.least(F.unix_micros("end"), start(F.add_months("month", 1))) - F.greatest(F.unix_micros("at"), start(F.col("month"))))
+    hours = lambda micros: F.sum(micros) / 3_600_000_000
+    return (parts.withColumn("length", length).filter("length > 0").groupBy("number", "target", "month")
+            .agg(hours(F.col("length")).alias("observed_hours"), hours(F.when(F.col("short"), F.col("length")).otherwise(0)).alias("short_hours"))
+            .withColumn("short_share", F.col("short_hours") / F.col("observed_hours")))
+
+
+def station_service_levels(spark: SparkSession, data_dir: str, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
+    """How much of each month every station was short of bikes or of free docks, weighted by time."""
+    return time_short(Archive(spark, data_dir).parsed, max_gap_hours)
+
+
+STATION_SERVICE_LEVELS_SQL = with_ctes(READINGS) + """,
+counts AS (SELECT number, 'available_bikes' AS target, last_update AS since, available_bikes AS value FROM parsed
+           UNION ALL SELECT number, 'available_bike_stands', last_update, available_bike_stands FROM parsed),
+instants AS (SELECT number, target, since, min(value) AS value FROM counts WHERE value IS NOT NULL GROUP BY ALL),
+held AS (SELECT *, lead(since) OVER (PARTITION BY number, target ORDER BY since) AS until FROM instants),
+months AS (SELECT CAST(m AS DATE) AS month, timezone('Europe/Paris', m) AS starts, timezone('Europe/Paris', m + INTERVAL 1 MONTH) AS ends
+           FROM (SELECT unnest(generate_series(date_trunc('month', min(timezone('Europe/Paris', since))),
+                                               max(timezone('Europe/Paris', since)), INTERVAL 1 MONTH)) AS m FROM instants)),
+parts AS (SELECT number, target, month, value, epoch_us(least(until, ends)) - epoch_us(greatest(since, starts)) AS length
+          FROM held JOIN months ON since < ends AND until > starts WHERE epoch_us(until) - epoch_us(since) <= 86400000000)
+SELECT number, target, month, sum(length) / 3600000000.0 AS observed_hours,
+       coalesce(sum(length) FILTER (value <= 1), 0) / 3600000000.0 AS short_hours,
+       coalesce(sum(length) FILTER (value <= 1), 0) / sum(length) AS short_share
+FROM parts GROUP BY number, target, month"""
+
+
 def find_gaps(readings: DataFrame, zone: str = settings.ZONE) -> DataFrame:
     """Longest run of hours without a reading per station and local day, from its first to its last day with one.
 

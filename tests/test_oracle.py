@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dockcast.plans import baseline, dataset, feed, quality, weather
+from dockcast.plans import baseline, dataset, feed, quality, service, weather
 from tests.compare import assert_same
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (quality.duplicate_station_names, quality.DUPLICATE_STATION_NAMES_SQL),
     (quality.closed_stations_reporting, quality.CLOSED_STATIONS_REPORTING_SQL),
     (quality.weather_gaps, quality.WEATHER_GAPS_SQL),
+    (quality.station_validity_periods, quality.STATION_VALIDITY_PERIODS_SQL),
+    (service.station_service_levels, service.STATION_SERVICE_LEVELS_SQL),
 ]
 
 
