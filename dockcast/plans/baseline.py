@@ -192,12 +192,16 @@ def _seasonal_forecast(a: Archive, rows: DataFrame) -> DataFrame:
         (F.col("bike_lo"), F.col("bike_hi")), (F.col("dock_lo"), F.col("dock_hi")), round_values=False)
 
 
+def seasonal_days(a: Archive, days: DataFrame) -> DataFrame:
+    """Seasonal-mean forecast of every catalogue station and hour of the dates in ``days``."""
+    return _seasonal_forecast(a, forecast.grid(a.catalogue, days)).select(*forecast.FORECAST_COLUMNS)
+
+
 def seasonal_day_forecast(spark: SparkSession, data_dir: str, date: str = settings.DEFAULT_FORECAST_DAY,
                           min_days: int = settings.MIN_DAYS, test_days: int = settings.TEST_DAYS) -> DataFrame:
     """Seasonal-mean forecast of every catalogue station and hour of a date."""
     a = Archive(spark, data_dir, min_days=min_days, test_days=test_days)
-    g = forecast.grid(a.catalogue, forecast.dates_frame(spark, [date]))
-    return _seasonal_forecast(a, g).select(*forecast.FORECAST_COLUMNS)
+    return seasonal_days(a, forecast.dates_frame(spark, [date]))
 
 
 def resolve_forecast_requests(spark: SparkSession, data_dir: str, min_days: int = settings.MIN_DAYS) -> DataFrame:
