@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockcast import settings
 from dockcast.functions.timefns import local_wall_clock
 from dockcast.operators.nearest import nearest
+from dockcast.operators.rhythms import fill_profiles, rhythm_groups
 from dockcast.operators.series import running_total, with_neighbours
 from dockcast.plans import baseline
 from dockcast.plans.archive import Archive
@@ -124,6 +125,11 @@ def station_hour_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(Archive(spark, data_dir).parsed)
 
 
+def station_rhythm_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+    """Stations grouped by daily rhythm, to tell those that fill up in the morning from those that empty."""
+    return rhythm_groups(fill_profiles(Archive(spark, data_dir).labelled), groups)
+
+
 def safe_alternatives(forecast: DataFrame, positions: DataFrame) -> DataFrame:
     """For each station, hour and target at high risk, the nearest other station that is safe, with its distance.
 
