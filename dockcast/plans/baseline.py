@@ -192,6 +192,15 @@ def _seasonal_forecast(a: Archive, rows: DataFrame) -> DataFrame:
         (F.col("bike_lo"), F.col("bike_hi")), (F.col("dock_lo"), F.col("dock_hi")), round_values=False)
 
 
+def with_states(a: Archive, rows: DataFrame) -> DataFrame:
+    """Forecasts with the risk states that the baseline's cuts give their probabilities."""
+    # One row of four cuts: broadcasting it is always safe.
+    cut = rows.crossJoin(F.broadcast(_cut_columns(risk_cuts(a))))
+    states = {f"{name}_shortage_state": risk_state(F.col(f"{name}_shortage_probability"), F.col(f"{name}_lo"), F.col(f"{name}_hi"), closed="left")
+              for name in ("bike", "dock")}
+    return cut.withColumns(states).select(*forecast.FORECAST_COLUMNS)
+
+
 def seasonal_days(a: Archive, days: DataFrame) -> DataFrame:
     """Seasonal-mean forecast of every catalogue station and hour of the dates in ``days``."""
     return _seasonal_forecast(a, forecast.grid(a.catalogue, days)).select(*forecast.FORECAST_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast import settings
 from dockcast.functions.timefns import local_wall_clock
+from dockcast.operators.forecast import dates_frame
 from dockcast.operators.nearest import nearest
 from dockcast.operators.rhythms import fill_profiles, rhythm_groups
 from dockcast.operators.series import running_total, with_neighbours
@@ -130,6 +131,38 @@ def station_rhythm_groups(spark: SparkSession, data_dir: str, groups: int = 4) -
     return rhythm_groups(fill_profiles(Archive(spark, data_dir).labelled), groups)
 
 
+def borrowed_forecast(stations: DataFrame, catalogue: DataFrame, day: DataFrame, neighbours: int = 3) -> DataFrame:
+    """Forecast ``stations`` for each hour of ``day`` from the nearest catalogue stations.
+
+    A count is the station's capacity times the mean share of the neighbours' docks; a probability is
+    the mean of theirs. Both are null without a position or neighbours, counts also without a capacity.
+    """
+    lenders = catalogue.filter("capacity > 0").select("station", "lon", "lat", F.col("capacity").alias("docks"))
+    anywhere = F.lit(0).alias("area")
+    near = nearest(*(s.select(anywhere, "station", "lon", "lat") for s in (stations, lenders)), ["area"], neighbours).select("station", "alternative")
+    values = day.select(F.col("station").alias("alternative"), "hour", "predicted_available_bikes", "predicted_available_bike_stands",
+                        "bike_shortage_probability", "dock_shortage_probability")
+    lent = near.join(values, "alternative").join(lenders.select(F.col("station").alias("alternative"), "docks"), "alternative")
+    counts, risks = ("predicted_available_bikes", "predicted_available_bike_stands"), ("bike_shortage_probability", "dock_shortage_probability")
+    means = lent.groupBy("station", "hour").agg(*(F.avg(F.col(c) / F.col("docks")).alias(c) for c in counts), *(F.avg(c).alias(c) for c in risks))
+    hours = stations.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return hours.join(means, ["station", "hour"], "left").withColumns(
+        {c: F.when(F.col("capacity") >= 0, F.col("capacity") * F.col(c)) for c in counts})
+
+
+def forecast_uncovered_stations(spark: SparkSession, data_dir: str, date: str = settings.DEFAULT_FORECAST_DAY, neighbours: int = 3) -> DataFrame:
+    """Forecast the listed stations whose history is too short to train on, from their well-covered neighbours."""
+    a = Archive(spark, data_dir)
+    catalogue = materialize(a.catalogue)
+    order = ("lon", "lat", "station_capacities", "station_names")  # of several rows the smallest counts, nulls last
+    row = F.min(F.struct(*(x for c in order for x in (F.isnull(c).alias(f"no_{c}"), F.col(c))))).alias("row")
+    listed = a.latest.groupBy(F.col("station_numbers").alias("station")).agg(row).select(
+        "station", F.col("row.station_names").alias("station_name"), F.col("row.station_capacities").alias("capacity"), "row.lon", "row.lat")
+    uncovered = materialize(listed.join(catalogue, "station", "left_anti"))
+    day = baseline.seasonal_days(a, dates_frame(spark, [date]))
+    return baseline.with_states(a, borrowed_forecast(uncovered, catalogue, day, neighbours).withColumn("date", F.lit(date).cast("date")))
+
+
 def safe_alternatives(forecast: DataFrame, positions: DataFrame) -> DataFrame:
     """For each station, hour and target at high risk, the nearest other station that is safe, with its distance.
 

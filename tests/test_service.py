@@ -120,3 +120,33 @@ def test_newest_window_equals_the_calibration(spark, small_dir):
     cuts = {(r.window_start, r.target, r.policy): r.high_risk_threshold for r in windows}
     before = newest - dt.timedelta(42)
     assert all(cuts[newest, t, "stale"] == cuts[before, t, "fresh"] for t in baseline.SHORTAGE_P if (before, t, "fresh") in cuts)
+
+
+def test_borrowed_forecasts_equal_plain_means(spark):
+    """Made-up stations: two at one place, far ones, and some without a position, capacity or docks."""
+    rng = random.Random(8)
+    known = [(s, rng.uniform(2, 3), rng.uniform(45, 46), rng.choice([10, 20])) for s in range(1, 40)]
+    known += [(40, *known[0][1:]), (41, None, None, 10), (42, 2.5, 45.5, 0), (43, 179.9, 0.0, 10)]
+    asked = [(100 + i, rng.uniform(2, 3), rng.uniform(45, 46), 12) for i in range(20)]
+    asked += [(200, *known[0][1:3], None), (201, None, None, 12), (202, -179.9, 1.0, -1), (203, 170.0, -60.0, 8)]
+    day = [(s, h, float(rng.randrange(9)), None if s == 5 else 2.0, rng.random(), 0.5) for s, *_ in known for h in (0, 23)]
+    place = "station bigint, lon double, lat double, capacity int"
+    values = "station bigint, hour int, predicted_available_bikes double, predicted_available_bike_stands double, bike_shortage_probability double, dock_shortage_probability double"
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in ((asked, place), (known, place), (day, values))]
+    got = {(r.station, r.hour): r for r in service.borrowed_forecast(*frames).collect()}
+    assert len(got) == 24 * len(asked)
+
+    def metres(a, b):
+        (lon, lat), (lon2, lat2) = map(math.radians, a), map(math.radians, b)
+        return 6371000 * 2 * math.asin(math.sqrt(math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2))
+    docks, forecast = {k[0]: k[3] for k in known}, {r[:2]: r[2:] for r in day}
+    mean = lambda some: sum(some) / len(some) if some else None
+    close = lambda a, b: a is None and b is None or math.isclose(a, b, abs_tol=1e-9)
+    for station, lon, lat, capacity in asked:
+        near = sorted((metres((lon, lat), k[1:3]), k[0]) for k in known if k[1] is not None and k[3] > 0)[:3] if lon is not None else []
+        for hour in (0, 23):
+            r = got[station, hour]
+            for i, name in enumerate(("predicted_available_bikes", "predicted_available_bike_stands")):
+                share = mean([forecast[n, hour][i] / docks[n] for _, n in near if forecast[n, hour][i] is not None])
+                assert close(r[name], None if share is None or capacity is None or capacity < 0 else capacity * share), (station, hour, name)
+            assert close(r.bike_shortage_probability, mean([forecast[n, hour][2] for _, n in near]))
