@@ -23,8 +23,8 @@ MAX_GAP_HOURS = 24
 def smallest_counts(readings: DataFrame) -> DataFrame:
     """(number, target, at, value): the smallest count of each target at each instant of a station."""
     counts = F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in settings.COUNT_TARGETS))
-    return (readings.select(F.col("number"), F.col("last_update").alias("at"), F.explode(counts).alias("c")).filter("c.value is not null")
-            .groupBy("number", "c.target", "at").agg(F.min("c.value").alias("value")))
+    return (readings.groupBy("number", F.col("last_update").alias("at")).agg(*(F.min(t).alias(t) for t in settings.COUNT_TARGETS))
+            .select("number", "at", F.explode(counts).alias("c")).select("number", "c.target", "at", "c.value").filter("value is not null"))
 
 
 def find_episodes(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, threshold: int = settings.SHORTAGE_THRESHOLD) -> DataFrame:

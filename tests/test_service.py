@@ -7,7 +7,7 @@ import math
 import random
 from zoneinfo import ZoneInfo
 
-from dockcast.operators.series import last_values
+from dockcast.operators.series import last_values, with_neighbours
 from dockcast.plans import baseline, service
 
 UTC, PARIS = dt.timezone.utc, ZoneInfo("Europe/Paris")
@@ -150,3 +150,21 @@ def test_borrowed_forecasts_equal_plain_means(spark):
                 share = mean([forecast[n, hour][i] / docks[n] for _, n in near if forecast[n, hour][i] is not None])
                 assert close(r[name], None if share is None or capacity is None or capacity < 0 else capacity * share), (station, hour, name)
             assert close(r.bike_shortage_probability, mean([forecast[n, hour][2] for _, n in near]))
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().toString()
+
+
+def test_neighbours_reach_over_weeks_without_a_join(spark):
+    days = [0, 1, 2, 9, 30, 31, 400]
+    rows = [(1, T0.replace(tzinfo=None) + dt.timedelta(days=d), d) for d in days]
+    got = with_neighbours(spark.createDataFrame(rows, "number bigint, at timestamp, value int"), ["number"])
+    found = {r.value: (r.before and r.before.value, r.after and r.after.value) for r in got.collect()}
+    assert found == {d: (b, a) for b, d, a in zip([None, *days], days, [*days[1:], None])}
+    assert "Join" not in _plan(got)
+
+
+def test_counts_of_both_kinds_travel_in_one_row(spark):
+    plan = _plan(service.smallest_counts(_readings(spark)[1])).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.index("Generate") < plan.index("Aggregate")
