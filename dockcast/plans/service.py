@@ -100,7 +100,8 @@ def find_gaps(readings: DataFrame, zone: str = settings.ZONE) -> DataFrame:
     start = lambda day: F.to_utc_timestamp(F.col(day).cast("timestamp"), zone)
     seconds = lambda c: F.unix_timestamp(c)
     read = readings.select("number", F.to_date(local_wall_clock("last_update", zone)).alias("date"), "last_update")
-    read = read.select("number", "date", F.floor((seconds("last_update") - seconds(start("date"))) / 3600).cast("int").alias("hour")).distinct()
+    read = materialize(read.select(
+        "number", "date", F.floor((seconds("last_update") - seconds(start("date"))) / 3600).cast("int").alias("hour")).distinct())
     station_days = read.groupBy("number", "date").agg(F.sort_array(F.collect_list("hour")).alias("read"))
     network = read.groupBy("date").agg(F.collect_set("hour").alias("heard"))
     days = read.groupBy("number").agg(F.min("date").alias("first"), F.max("date").alias("last")).select(

@@ -168,3 +168,7 @@ def test_neighbours_reach_over_weeks_without_a_join(spark):
 def test_counts_of_both_kinds_travel_in_one_row(spark):
     plan = _plan(service.smallest_counts(_readings(spark)[1])).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_gaps_read_the_readings_once(spark):
+    assert "ExistingRDD" not in _plan(service.find_gaps(_readings(spark)[1]))
