@@ -7,6 +7,7 @@ import re
 import pytest
 
 from dockcast.operators import dataset as dataset_ops
+from dockcast.operators.readings import local_features
 from dockcast.plans import baseline, dataset, feed, quality
 from dockcast.sources import tables
 
@@ -45,3 +46,8 @@ def test_dataset_names_come_from_a_pruned_snapshot_scan(spark, small_dir):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     snapshot = [s for s in schemas if "station_numbers" in s]
     assert snapshot and all("station_addresses" not in s and "station_pos" not in s for s in snapshot)
+
+
+def test_readings_are_parsed_once(spark, small_dir):
+    local = local_features(tables.daily_readings(spark, small_dir)).select("number", "date", "hour")
+    assert local._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
