@@ -48,6 +48,10 @@ def test_dataset_names_come_from_a_pruned_snapshot_scan(spark, small_dir):
     assert snapshot and all("station_addresses" not in s and "station_pos" not in s for s in snapshot)
 
 
+def test_day_counts_shuffle_each_reading_once(spark, small_dir):
+    assert _plan(quality.station_day_reading_counts(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_readings_are_parsed_once(spark, small_dir):
     local = local_features(tables.daily_readings(spark, small_dir)).select("number", "date", "hour")
     assert local._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
