@@ -21,10 +21,16 @@ MAX_GAP_HOURS = 24
 
 
 def smallest_counts(readings: DataFrame) -> DataFrame:
-    """(number, target, at, value): the smallest count of each target at each instant of a station."""
+    """(number, target, at, value, piece): the smallest count of each target at each instant of a station.
+
+    Readings are dealt by station and week, ``piece``, so that windows over weeks need no other shuffle.
+    """
     counts = F.array(*(F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in settings.COUNT_TARGETS))
-    return (readings.groupBy("number", F.col("last_update").alias("at")).agg(*(F.min(t).alias(t) for t in settings.COUNT_TARGETS))
-            .select("number", "at", F.explode(counts).alias("c")).select("number", "c.target", "at", "c.value").filter("value is not null"))
+    dealt = readings.select("number", F.col("last_update").alias("at"), F.date_trunc("week", "last_update").alias("piece"),
+                            *settings.COUNT_TARGETS).repartition("number", "piece")
+    return (dealt.groupBy("number", "piece", "at").agg(*(F.min(t).alias(t) for t in settings.COUNT_TARGETS))
+            .select("number", "at", "piece", F.explode(counts).alias("c")).select("number", "c.target", "at", "c.value", "piece")
+            .filter("value is not null"))
 
 
 def find_episodes(readings: DataFrame, max_gap_hours: int = MAX_GAP_HOURS, threshold: int = settings.SHORTAGE_THRESHOLD) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from dockcast.operators import dataset as dataset_ops
 from dockcast.operators.readings import local_features
-from dockcast.plans import baseline, dataset, feed, quality
+from dockcast.plans import baseline, dataset, feed, quality, service
+from dockcast.plans.archive import Archive
 from dockcast.sources import tables
 
 
@@ -52,6 +55,12 @@ def test_day_counts_shuffle_each_reading_once(spark, small_dir):
     assert _plan(quality.station_day_reading_counts(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_windows_over_weeks_of_counts_need_no_other_shuffle(spark, small_dir):
+    by_week = Window.partitionBy("number", "target", "piece").orderBy("at")
+    counts = service.smallest_counts(Archive(spark, small_dir).parsed).withColumn("before", F.lag("value").over(by_week))
+    assert _plan(counts).count("Exchange hashpartitioning") == 1
+
+
 def test_readings_are_parsed_once(spark, small_dir):
     local = local_features(tables.daily_readings(spark, small_dir)).select("number", "date", "hour")
     assert local._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
