@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.operators import dataset
+from dockcast.operators import dataset, stations
 from dockcast.operators.baseline import SeasonalProfile
+from dockcast.session import materialize
 
 
 @pytest.fixture()
@@ -53,3 +54,11 @@ def test_kept_stations_come_to_the_readings(spark, no_automatic_broadcast):
     built = dataset.build_training_dataset(readings, snapshots, min_days=1)
     # Names are joined to the list of kept stations by a shuffle, the readings are not.
     assert _shuffled_joins(built) == 1 and built.count() == 1
+
+
+def test_the_latest_reading_is_found_without_sorting_readings(spark):
+    positions = spark.createDataFrame([(1, 2.0, 48.0)], "station bigint, lon double, lat double")
+    found = stations.catalogue(materialize(_rows(spark)), spark.createDataFrame([(1, 0)], "station bigint, station_code int"), positions)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    over_readings = [line for line in plan if "functions=[partial_max" in line and "last_update" in line][-1]
+    assert "HashAggregate" in over_readings and found.first()["capacity"] == 9
